@@ -41,35 +41,30 @@ def tree_probability(nodes: Column, features: Column, depth: Column | int) -> Co
 def tree_depth(nodes: Column) -> Column:
     """Most edges from node 0 to any node reachable from it.
 
-    Works on any stored tree, including ones whose children do not follow
-    their parents in the array: each node's parent is found once, then depths
-    are relaxed ``size(nodes)`` times. Nodes not reachable from the root are
-    ignored. The cost is quadratic in the node count, paid once per tree.
+    Walks the tree level by level from the root, keeping the set of nodes of
+    the current level; a malformed tree cannot make that set larger than the
+    node count, and the walk stops after as many levels as there are nodes.
     """
     size = F.size(nodes)
-    idx = F.sequence(F.lit(0), F.greatest(size - 1, F.lit(0)))
-    lefts = F.transform(nodes, lambda x: x.getField("left"))
-    rights = F.transform(nodes, lambda x: x.getField("right"))
-    parents = F.transform(
-        idx,
-        lambda k: F.greatest(F.array_position(lefts, k), F.array_position(rights, k)) - 1,
-    )
-    start = F.transform(idx, lambda k: F.when(k == 0, F.lit(0)).otherwise(F.lit(-1)))
-
-    def relax(depths, _):
-        return F.transform(
-            idx,
-            lambda k: F.when(k == 0, F.lit(0))
-            .when(
-                (parents.getItem(k) >= 0)
-                & (depths.getItem(F.greatest(parents.getItem(k), F.lit(0))) >= 0),
-                depths.getItem(F.greatest(parents.getItem(k), F.lit(0))) + 1,
-            )
-            .otherwise(F.lit(-1)),
+
+    def node(i: Column) -> Column:
+        return F.try_element_at(nodes, i + 1)
+
+    def step(acc, _):
+        level = acc.getField("level")
+        inner = F.filter(level, lambda i: F.coalesce(node(i).getField("left"), F.lit(-1)) >= 0)
+        below = F.array_distinct(
+            F.flatten(F.transform(inner, lambda i: F.array(node(i).getField("left"), node(i).getField("right"))))
+        )
+        below = F.filter(below, lambda c: c.isNotNull() & (c >= 0) & (c < size))
+        return F.struct(
+            below.alias("level"),
+            (acc.getField("depth") + F.when(F.size(inner) > 0, 1).otherwise(0)).alias("depth"),
         )
 
-    depths = F.aggregate(F.sequence(F.lit(1), F.greatest(size, F.lit(1))), start, relax)
-    return F.when(size == 0, F.lit(None).cast("int")).otherwise(F.array_max(depths))
+    start = F.struct(F.array(F.lit(0)).alias("level"), F.lit(0).alias("depth"))
+    walked = F.aggregate(F.sequence(F.lit(1), F.greatest(size, F.lit(1))), start, step)
+    return F.when(size == 0, F.lit(None).cast("int")).otherwise(walked.getField("depth"))
 
 
 def value_bin(x: Column, bins_per_unit: int | None) -> Column:

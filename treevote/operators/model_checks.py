@@ -103,10 +103,10 @@ def model_table_check(models: DataFrame, configs: DataFrame) -> DataFrame:
 
 def tree_shape(models: DataFrame) -> DataFrame:
     """Per stored tree: nodes, leaves, depth, features used, root count and class share."""
-    nodes = F.col("nodes")
+    nodes = F.col("_nodes")
     inner_features = F.transform(F.filter(nodes, lambda x: x.getField("left") != -1), lambda x: x.getField("feature"))
     root = F.try_element_at(nodes, F.lit(1))
-    return models.select(
+    return models.withColumnRenamed("nodes", "_nodes").select(
         "tree_id",
         "config_id",
         "model_id",

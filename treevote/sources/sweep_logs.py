@@ -36,8 +36,9 @@ RESULT_KEYS = [
 RESULT_NUMBERS = ["numModels", "maxDepth", "maxNodes", "trainRows", "testRows", "accuracy", "auc"]
 
 
-def value(key: str, line: Column = F.col("line")) -> Column:
+def value(key: str, line: Column | None = None) -> Column:
     """The value of ``key=`` in a line, or NULL when the key is absent."""
+    line = F.col("line") if line is None else line
     v = F.regexp_extract(line, rf"(?:^| ){key}=([^ ]*)", 1)
     has = line.rlike(rf"(?:^| ){key}=")
     return F.when(has, v)
@@ -48,8 +49,9 @@ def distinct_lines(logs: DataFrame, tag: str) -> DataFrame:
     return logs.where(F.col("line").startswith(tag)).dropDuplicates(["log_file", "line"])
 
 
-def run_label_of_file(path: Column = F.col("log_file")) -> Column:
+def run_label_of_file(path: Column | None = None) -> Column:
     """LABEL of a ``logs/LABEL/stdout.log`` path."""
+    path = F.col("log_file") if path is None else path
     return F.regexp_extract(path, r"logs/([^/]+)/", 1)
 
 
