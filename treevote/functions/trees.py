@@ -17,8 +17,8 @@ def route(nodes: Column, features: Column, steps: Column | int) -> Column:
     seq = F.sequence(F.lit(1), F.greatest(steps_col, F.lit(1)))
 
     def step(node, _):
-        cur = nodes.getItem(node)
-        x = features.getItem(cur.getField("feature"))
+        cur = nodes[node]
+        x = features[cur.getField("feature")]
         return (
             F.when(cur.getField("left") < 0, node)
             .when(x <= cur.getField("threshold"), cur.getField("left"))
@@ -35,7 +35,7 @@ def leaf_probability(node: Column) -> Column:
 
 def tree_probability(nodes: Column, features: Column, depth: Column | int) -> Column:
     """P(label = 1) that one tree gives a feature array."""
-    return leaf_probability(nodes.getItem(route(nodes, features, depth)))
+    return leaf_probability(nodes[route(nodes, features, depth)])
 
 
 def tree_depth(nodes: Column) -> Column:

@@ -18,9 +18,10 @@ driver, which appends children and decides the next round's open nodes.
 Rows never move to "their" tree's task, so a member that holds a third of
 all rows costs the same as any other.
 
-Split rule. Candidates lie between adjacent non-empty value bins; the
-threshold is the midpoint of the largest value of the lower bin and the
-smallest value of the upper bin, and ``x <= threshold`` goes left. With
+Split rule. Candidates lie between adjacent non-empty value bins of a node;
+the threshold is the midpoint of the largest training value of the lower bin
+and the smallest training value of the upper bin, and ``x <= threshold`` goes
+left. With
 ``bins_per_unit=None`` every distinct value is its own bin (exact CART). A
 split maximises ``(pL^2 + qL^2) / nL + (pR^2 + qR^2) / nR`` (p positives, q
 negatives, counts include copies), which minimises weighted Gini; ties go to
@@ -37,6 +38,8 @@ before right. ``max_depth`` counts edges.
 
 from __future__ import annotations
 
+import logging
+import time
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -46,7 +49,9 @@ from pyspark.sql import types as T
 from treevote.functions.trees import route, value_bin
 from treevote.schema import NODES_TYPE, TreeParams
 
-DEFAULT_BINS_PER_UNIT = 256
+log = logging.getLogger(__name__)
+
+DEFAULT_BINS_PER_UNIT = 32
 _REL_TOL = 1e-12
 
 _ROUTE_NODE = T.StructType(
@@ -62,8 +67,7 @@ _ROUTE_SCHEMA = T.StructType(
 )
 _OPEN_SCHEMA = T.StructType(
     [
-        T.StructField("_key", T.IntegerType()),
-        T.StructField("_node", T.IntegerType()),
+        T.StructField("_kn", T.LongType()),
         T.StructField("_n", T.LongType()),
         T.StructField("_npos", T.LongType()),
         T.StructField("_ns", T.LongType()),
@@ -83,6 +87,7 @@ class GrownTree:
     n: list = field(default_factory=list)
     n_pos: list = field(default_factory=list)
     depth_of: list = field(default_factory=list)
+    split_bin: list = field(default_factory=list)
     open_nodes: list = field(default_factory=list)
 
     @classmethod
@@ -100,6 +105,7 @@ class GrownTree:
         self.n.append(int(n))
         self.n_pos.append(int(n_pos))
         self.depth_of.append(depth)
+        self.split_bin.append(None)
         return len(self.n) - 1
 
     @property
@@ -126,36 +132,38 @@ class GrownTree:
     def apply(self, best: dict[int, tuple]) -> None:
         """Split this level's open nodes given their best candidate splits.
 
-        ``best`` maps node -> (score, feature, threshold, n_left, pos_left).
+        ``best`` maps node -> (score, feature, threshold, n_left, pos_left, bin).
         """
         gains = []
         for node in self.open_nodes:
             cand = best.get(node)
             if cand is None:
                 continue
-            score, feat, thr, nl, pl = cand
+            score, feat, thr, nl, pl, b = cand
             n, npos = self.n[node], self.n_pos[node]
             parent = (npos * npos + (n - npos) * (n - npos)) / n
             gain = score - parent
             if gain > _REL_TOL * n:
-                gains.append((-gain, node, feat, thr, nl, pl))
+                gains.append((-gain, node, feat, thr, nl, pl, b))
         gains.sort()
         room = self.params.max_nodes - self.leaves
         chosen = sorted(gains[: max(room, 0)], key=lambda g: g[1])
         children = []
-        for _, node, feat, thr, nl, pl in chosen:
+        for _, node, feat, thr, nl, pl, b in chosen:
             n, npos, d = self.n[node], self.n_pos[node], self.depth_of[node]
             li = self._add_leaf(nl, pl, d + 1)
             ri = self._add_leaf(n - nl, npos - pl, d + 1)
             self.feature[node] = int(feat)
             self.threshold[node] = float(thr)
+            self.split_bin[node] = float(b)
             self.left[node] = li
             self.right[node] = ri
             children += [li, ri]
         self.open_nodes = [c for c in children if self._splittable(c)]
 
     def route_nodes(self) -> list[tuple]:
-        return list(zip(self.feature, self.threshold, self.left, self.right))
+        """Nodes for routing binned training rows: feature, split bin, children."""
+        return list(zip(self.feature, self.split_bin, self.left, self.right))
 
     def nodes(self) -> list[tuple]:
         return list(
@@ -163,89 +171,94 @@ class GrownTree:
         )
 
 
+# Open nodes are addressed by one long: tree key * NODE_SPAN + node index.
+NODE_SPAN = 1 << 20
+
+
 def _best_splits(
     rows: DataFrame,
+    bin_bounds: DataFrame,
     trees: dict[int, GrownTree],
     level: int,
-    bins_per_unit: int | None,
 ) -> dict[int, dict[int, tuple]]:
     spark = rows.sparkSession
     open_trees = {k: t for k, t in trees.items() if t.open_nodes}
     opened = spark.createDataFrame(
         [
-            (k, node, t.n[node], t.n_pos[node], t.params.node_size)
+            (k * NODE_SPAN + node, t.n[node], t.n_pos[node], t.params.node_size)
             for k, t in open_trees.items()
             for node in t.open_nodes
         ],
         _OPEN_SCHEMA,
     )
     if level == 0:
-        at = rows.withColumn("_node", F.lit(0))
+        at = rows.withColumn("_kn", F.col("_key").cast("long") * NODE_SPAN)
     else:
-        routing = spark.createDataFrame(
-            [(k, t.route_nodes()) for k, t in open_trees.items()], _ROUTE_SCHEMA
-        )
+        routing = spark.createDataFrame([(k, t.route_nodes()) for k, t in open_trees.items()], _ROUTE_SCHEMA)
+        # Training rows are routed by their bins: bin <= split bin is the same
+        # side as value <= threshold for every row the split was chosen on.
         at = rows.join(F.broadcast(routing), "_key").withColumn(
-            "_node", route(F.col("_nodes"), F.col("_x"), level)
+            "_kn", F.col("_key").cast("long") * NODE_SPAN + route(F.col("_nodes"), F.col("_b"), level)
         )
-    hit = at.join(F.broadcast(opened), ["_key", "_node"])
-    exploded = hit.select(
-        "_key", "_node", "_n", "_npos", "_ns", "_w", "_y", F.posexplode("_x").alias("_j", "_v")
+    hit = at.join(F.broadcast(opened.select("_kn")), "_kn")
+    hist = (
+        hit.select("_kn", "_w", "_y", F.posexplode("_b").alias("_j", "_bin"))
+        .groupBy("_kn", "_j", "_bin")
+        .agg(F.sum("_w").alias("_cnt"), F.sum(F.col("_w") * F.col("_y")).alias("_pos"))
     )
-    hist = exploded.groupBy(
-        "_key", "_node", "_n", "_npos", "_ns", "_j", value_bin(F.col("_v"), bins_per_unit).alias("_bin")
-    ).agg(
-        F.sum("_w").alias("_cnt"),
-        F.sum(F.col("_w") * F.col("_y")).alias("_pos"),
-        F.min("_v").alias("_lo"),
-        F.max("_v").alias("_hi"),
-    )
-    w = Window.partitionBy("_key", "_node", "_j").orderBy("_bin")
+    w = Window.partitionBy("_kn", "_j").orderBy("_bin")
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cand = hist.select(
-        "_key",
-        "_node",
-        "_n",
-        "_npos",
-        "_ns",
-        "_j",
-        "_hi",
-        F.sum("_cnt").over(running).alias("_cl"),
-        F.sum("_pos").over(running).alias("_pl"),
-        F.lead("_lo").over(w).alias("_next"),
-    ).where(
-        F.col("_next").isNotNull()
-        & (F.col("_cl") >= F.col("_ns"))
-        & (F.col("_n") - F.col("_cl") >= F.col("_ns"))
+    cand = (
+        hist.select(
+            "_kn",
+            "_j",
+            "_bin",
+            F.sum("_cnt").over(running).alias("_cl"),
+            F.sum("_pos").over(running).alias("_pl"),
+            F.lead("_bin").over(w).alias("_next"),
+        )
+        .join(F.broadcast(opened), "_kn")
+        .where(
+            F.col("_next").isNotNull()
+            & (F.col("_cl") >= F.col("_ns"))
+            & (F.col("_n") - F.col("_cl") >= F.col("_ns"))
+        )
     )
     cl = F.col("_cl").cast("double")
     pl = F.col("_pl").cast("double")
     cr = (F.col("_n") - F.col("_cl")).cast("double")
     pr = (F.col("_npos") - F.col("_pl")).cast("double")
     score = (pl * pl + (cl - pl) * (cl - pl)) / cl + (pr * pr + (cr - pr) * (cr - pr)) / cr
-    mid = (F.col("_hi") + F.col("_next")) / 2.0
-    thr = F.when(mid < F.col("_next"), mid).otherwise(F.col("_hi"))
     best = (
-        cand.select("_key", "_node", "_j", "_cl", "_pl", score.alias("_s"), thr.alias("_t"))
-        .groupBy("_key", "_node")
+        cand.select("_kn", "_j", "_bin", "_next", "_cl", "_pl", score.alias("_s"))
+        .groupBy("_kn")
         .agg(
             F.max(
                 F.struct(
                     F.col("_s"),
                     (-F.col("_j")).alias("_nj"),
-                    (-F.col("_t")).alias("_nt"),
+                    (-F.col("_bin")).alias("_nb"),
                     F.col("_j"),
-                    F.col("_t"),
+                    F.col("_bin"),
+                    F.col("_next"),
                     F.col("_cl"),
                     F.col("_pl"),
                 )
-            ).alias("_b")
+            ).alias("_c")
         )
-        .select("_key", "_node", "_b._s", "_b._j", "_b._t", "_b._cl", "_b._pl")
+        .select("_kn", "_c._s", "_c._j", "_c._bin", "_c._next", "_c._cl", "_c._pl")
     )
+    # The threshold sits between the largest training value of the split bin
+    # and the smallest of the node's next non-empty bin.
+    lower = bin_bounds.select(F.col("_j"), F.col("_bin"), F.col("_hi"))
+    upper = bin_bounds.select(F.col("_j"), F.col("_bin").alias("_next"), F.col("_lo"))
+    located = F.broadcast(best).join(lower, ["_j", "_bin"]).join(upper, ["_j", "_next"])
+    mid = (F.col("_hi") + F.col("_lo")) / 2.0
+    thr = F.when(mid < F.col("_lo"), mid).otherwise(F.col("_hi"))
     out: dict[int, dict[int, tuple]] = {}
-    for r in best.collect():
-        out.setdefault(r["_key"], {})[r["_node"]] = (r["_s"], r["_j"], r["_t"], r["_cl"], r["_pl"])
+    for r in located.select("_kn", "_s", "_j", "_bin", thr.alias("_t"), "_cl", "_pl").collect():
+        k, node = divmod(r["_kn"], NODE_SPAN)
+        out.setdefault(k, {})[node] = (r["_s"], r["_j"], r["_t"], r["_cl"], r["_pl"], r["_bin"])
     return out
 
 
@@ -261,14 +274,25 @@ def grow_trees(
     """Grow one tree per distinct ``key`` with the limits in ``params[key]``.
 
     ``rows`` holds one row per training example and tree, with its copy count
-    as ``weight``. Keys that receive no rows produce no tree.
+    as ``weight``. Keys that receive no rows produce no tree. Feature values
+    are binned once; the training rows are cached as (key, copies, label,
+    bins) and every round reads that cache.
     """
-    base = rows.select(
+    binned = rows.select(
         F.col(key).cast("int").alias("_key"),
         F.col(weight).cast("long").alias("_w"),
         F.col(label).cast("long").alias("_y"),
         F.col(features).alias("_x"),
-    ).persist()
+    ).withColumn("_b", F.transform(F.col("_x"), lambda v: value_bin(v, bins_per_unit)))
+    base = binned.select("_key", "_w", "_y", "_b").persist()
+    # Smallest and largest training value of every (feature, bin): bounded by
+    # 28 x the number of bins, independent of the row count.
+    bin_bounds = (
+        binned.select(F.posexplode(F.arrays_zip(F.col("_b").alias("b"), F.col("_x").alias("x"))).alias("_j", "_p"))
+        .groupBy("_j", F.col("_p.b").alias("_bin"))
+        .agg(F.min("_p.x").alias("_lo"), F.max("_p.x").alias("_hi"))
+        .persist()
+    )
     try:
         roots = base.groupBy("_key").agg(F.sum("_w").alias("n"), F.sum(F.col("_w") * F.col("_y")).alias("p"))
         trees: dict[int, GrownTree] = {}
@@ -279,14 +303,18 @@ def grow_trees(
             trees[k] = GrownTree.root(params[k], r["n"], r["p"])
         level = 0
         while any(t.open_nodes for t in trees.values()):
-            best = _best_splits(base, trees, level, bins_per_unit)
+            start = time.perf_counter()
+            open_count = sum(len(t.open_nodes) for t in trees.values())
+            best = _best_splits(base, bin_bounds, trees, level)
             for k, t in trees.items():
                 if t.open_nodes:
                     t.apply(best.get(k, {}))
+            log.info("level %d: %d open nodes scored in %.2fs", level, open_count, time.perf_counter() - start)
             level += 1
         return trees
     finally:
         base.unpersist()
+        bin_bounds.unpersist()
 
 
 MODEL_SCHEMA = T.StructType(
