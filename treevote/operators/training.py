@@ -190,11 +190,14 @@ def _best_splits(
             for node in t.open_nodes
         ],
         _OPEN_SCHEMA,
+        verifySchema=False,
     )
     if level == 0:
         at = rows.withColumn("_kn", F.col("_key").cast("long") * NODE_SPAN)
     else:
-        routing = spark.createDataFrame([(k, t.route_nodes()) for k, t in open_trees.items()], _ROUTE_SCHEMA)
+        routing = spark.createDataFrame(
+            [(k, t.route_nodes()) for k, t in open_trees.items()], _ROUTE_SCHEMA, verifySchema=False
+        )
         # Training rows are routed by their bins: bin <= split bin is the same
         # side as value <= threshold for every row the split was chosen on.
         at = rows.join(F.broadcast(routing), "_key").withColumn(
@@ -224,6 +227,133 @@ def _best_splits(
             & (F.col("_n") - F.col("_cl") >= F.col("_ns"))
         )
     )
+    return _pick_best(cand, bin_bounds, lambda kn: divmod(kn, NODE_SPAN))
+
+
+# Packed histogram keys: tree index (20 bits) | node (12) | feature (8) | bin (16).
+_BIN_BITS, _FEATURE_BITS, _NODE_BITS, _TREE_BITS = 16, 8, 12, 20
+_BIN_OFFSET = 1 << (_BIN_BITS - 1)
+
+
+def _packable(num_trees: int, params: dict[int, TreeParams], bins_per_unit: int | None) -> bool:
+    max_nodes = max(2 * p.max_nodes - 1 for p in params.values()) if params else 1
+    return (
+        bins_per_unit is not None
+        and num_trees < (1 << _TREE_BITS)
+        and max_nodes < (1 << _NODE_BITS)
+    )
+
+
+_LEVEL_SCHEMA = T.StructType(
+    [
+        T.StructField("_t", T.IntegerType()),
+        T.StructField("_steps", T.IntegerType()),
+        T.StructField("_nodes", T.ArrayType(_ROUTE_NODE)),
+        T.StructField("_open", T.ArrayType(T.BooleanType())),
+        T.StructField("_nn", T.ArrayType(T.LongType())),
+        T.StructField("_np", T.ArrayType(T.LongType())),
+        T.StructField("_ns", T.LongType()),
+    ]
+)
+
+
+class _PackedLevel:
+    """Column expressions of one packed level, built once and reused by every level."""
+
+    def __init__(self):
+        node = route(F.col("_nodes"), F.col("_b"), F.col("_steps"))
+        self.node = node
+        shift = _FEATURE_BITS + _BIN_BITS
+        self.shift = shift
+        self.packed = (
+            F.shiftleft(F.col("_t").cast("long") * (1 << _NODE_BITS) + F.col("_node"), shift)
+            + F.shiftleft(F.col("_j").cast("long"), _BIN_BITS)
+            + (F.col("_bin").cast("long") + _BIN_OFFSET)
+        )
+        self.window = Window.partitionBy(F.shiftright(F.col("_p"), _BIN_BITS)).orderBy("_p")
+        self.running = self.window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        low_bits = F.lit((1 << _BIN_BITS) - 1)
+        self.unpacked = [
+            F.shiftright(F.col("_p"), shift).alias("_kn"),
+            F.shiftright(F.col("_p"), _BIN_BITS).bitwiseAND(F.lit((1 << _FEATURE_BITS) - 1)).cast("int").alias("_j"),
+            (F.col("_p").bitwiseAND(low_bits) - _BIN_OFFSET).cast("double").alias("_bin"),
+            (F.col("_np").bitwiseAND(low_bits) - _BIN_OFFSET).cast("double").alias("_next"),
+        ]
+
+
+def _best_splits_packed(
+    rows: DataFrame,
+    bin_bounds,
+    trees: dict[int, GrownTree],
+    index: dict[int, int],
+    level: int,
+    exprs: _PackedLevel,
+) -> dict[int, dict[int, tuple]]:
+    """One level with every (tree, node, feature, bin) packed into one long key.
+
+    A single small table per level (one row per tree with open nodes) carries
+    the routing nodes, which nodes are open and their counts; it is the only
+    broadcast of the level.
+    """
+    spark = rows.sparkSession
+    key_of = {i: k for k, i in index.items()}
+    table = []
+    for k, t in trees.items():
+        if not t.open_nodes:
+            continue
+        is_open = [False] * len(t.n)
+        for i in t.open_nodes:
+            is_open[i] = True
+        table.append((index[k], level, t.route_nodes(), is_open, t.n, t.n_pos, t.params.node_size))
+    level_df = spark.createDataFrame(table, _LEVEL_SCHEMA, verifySchema=False)
+    at = rows.join(F.broadcast(level_df), "_t").withColumn("_node", exprs.node)
+    hit = at.where(F.col("_open")[F.col("_node")]).select(
+        "_t",
+        "_node",
+        "_w",
+        "_y",
+        F.col("_nn")[F.col("_node")].alias("_n"),
+        F.col("_np")[F.col("_node")].alias("_npos"),
+        "_ns",
+        F.posexplode("_b").alias("_j", "_bin"),
+    )
+    hist = (
+        hit.select(exprs.packed.alias("_p"), "_w", "_y", "_n", "_npos", "_ns")
+        .groupBy("_p")
+        .agg(
+            F.sum("_w").alias("_cnt"),
+            F.sum(F.col("_w") * F.col("_y")).alias("_pos"),
+            F.first("_n").alias("_n"),
+            F.first("_npos").alias("_npos"),
+            F.first("_ns").alias("_ns"),
+        )
+    )
+    cand = (
+        hist.select(
+            "_p",
+            "_n",
+            "_npos",
+            "_ns",
+            F.sum("_cnt").over(exprs.running).alias("_cl"),
+            F.sum("_pos").over(exprs.running).alias("_pl"),
+            F.lead("_p").over(exprs.window).alias("_np"),
+        )
+        .where(
+            F.col("_np").isNotNull()
+            & (F.col("_cl") >= F.col("_ns"))
+            & (F.col("_n") - F.col("_cl") >= F.col("_ns"))
+        )
+        .select(*exprs.unpacked, "_cl", "_pl", "_n", "_npos")
+    )
+    return _pick_best(cand, bin_bounds, lambda kn: (key_of[kn >> _NODE_BITS], kn & ((1 << _NODE_BITS) - 1)))
+
+
+def _pick_best(cand: DataFrame, bin_bounds, split_key) -> dict[int, dict[int, tuple]]:
+    """Best candidate per open node, with its threshold, collected to the driver.
+
+    ``bin_bounds`` is either the (feature, bin) -> (lo, hi) table as a
+    DataFrame, joined in Spark, or the same table already on the driver.
+    """
     cl = F.col("_cl").cast("double")
     pl = F.col("_pl").cast("double")
     cr = (F.col("_n") - F.col("_cl")).cast("double")
@@ -250,14 +380,22 @@ def _best_splits(
     )
     # The threshold sits between the largest training value of the split bin
     # and the smallest of the node's next non-empty bin.
+    out: dict[int, dict[int, tuple]] = {}
+    if isinstance(bin_bounds, dict):
+        for r in best.collect():
+            hi = bin_bounds[(r["_j"], r["_bin"])][1]
+            lo = bin_bounds[(r["_j"], r["_next"])][0]
+            mid = (hi + lo) / 2.0
+            k, node = split_key(r["_kn"])
+            out.setdefault(k, {})[node] = (r["_s"], r["_j"], mid if mid < lo else hi, r["_cl"], r["_pl"], r["_bin"])
+        return out
     lower = bin_bounds.select(F.col("_j"), F.col("_bin"), F.col("_hi"))
     upper = bin_bounds.select(F.col("_j"), F.col("_bin").alias("_next"), F.col("_lo"))
     located = F.broadcast(best).join(lower, ["_j", "_bin"]).join(upper, ["_j", "_next"])
     mid = (F.col("_hi") + F.col("_lo")) / 2.0
     thr = F.when(mid < F.col("_lo"), mid).otherwise(F.col("_hi"))
-    out: dict[int, dict[int, tuple]] = {}
     for r in located.select("_kn", "_s", "_j", "_bin", thr.alias("_t"), "_cl", "_pl").collect():
-        k, node = divmod(r["_kn"], NODE_SPAN)
+        k, node = split_key(r["_kn"])
         out.setdefault(k, {})[node] = (r["_s"], r["_j"], r["_t"], r["_cl"], r["_pl"], r["_bin"])
     return out
 
@@ -278,34 +416,59 @@ def grow_trees(
     are binned once; the training rows are cached as (key, copies, label,
     bins) and every round reads that cache.
     """
+    def bin_of(v):
+        b = value_bin(v, bins_per_unit)
+        if bins_per_unit is None:
+            return b
+        return F.greatest(F.least(b, F.lit(float(_BIN_OFFSET - 1))), F.lit(float(-_BIN_OFFSET)))
+
     binned = rows.select(
         F.col(key).cast("int").alias("_key"),
         F.col(weight).cast("long").alias("_w"),
         F.col(label).cast("long").alias("_y"),
         F.col(features).alias("_x"),
-    ).withColumn("_b", F.transform(F.col("_x"), lambda v: value_bin(v, bins_per_unit)))
-    base = binned.select("_key", "_w", "_y", "_b").persist()
+    ).withColumn("_b", F.transform(F.col("_x"), bin_of))
+    roots = binned.groupBy("_key").agg(F.sum("_w").alias("n"), F.sum(F.col("_w") * F.col("_y")).alias("p")).collect()
+    trees: dict[int, GrownTree] = {}
+    for r in roots:
+        k = r["_key"]
+        if k not in params:
+            raise KeyError(f"no tree settings for key {k}")
+        trees[k] = GrownTree.root(params[k], r["n"], r["p"])
+    index = {k: i for i, k in enumerate(sorted(trees))}
+    packed = _packable(len(trees), params, bins_per_unit)
+    spark = rows.sparkSession
+    if packed:
+        dense = spark.createDataFrame(list(index.items()), "_key int, _t int")
+        base = binned.join(F.broadcast(dense), "_key").select(
+            "_t", "_w", "_y", F.transform("_b", lambda b: b.cast("int")).alias("_b")
+        )
+    else:
+        base = binned.select("_key", "_w", "_y", "_b")
+    base = base.persist()
     # Smallest and largest training value of every (feature, bin): bounded by
-    # 28 x the number of bins, independent of the row count.
+    # the feature count times the number of bins, independent of the row count.
     bin_bounds = (
         binned.select(F.posexplode(F.arrays_zip(F.col("_b").alias("b"), F.col("_x").alias("x"))).alias("_j", "_p"))
         .groupBy("_j", F.col("_p.b").alias("_bin"))
         .agg(F.min("_p.x").alias("_lo"), F.max("_p.x").alias("_hi"))
         .persist()
     )
+    bounds = bin_bounds
+    if bins_per_unit is not None:
+        # Binned bounds are few (features x bins, whatever the row count) and
+        # are looked up for every split, so they are kept on the driver.
+        bounds = {(r["_j"], r["_bin"]): (r["_lo"], r["_hi"]) for r in bin_bounds.collect()}
+    exprs = _PackedLevel() if packed else None
     try:
-        roots = base.groupBy("_key").agg(F.sum("_w").alias("n"), F.sum(F.col("_w") * F.col("_y")).alias("p"))
-        trees: dict[int, GrownTree] = {}
-        for r in roots.collect():
-            k = r["_key"]
-            if k not in params:
-                raise KeyError(f"no tree settings for key {k}")
-            trees[k] = GrownTree.root(params[k], r["n"], r["p"])
         level = 0
         while any(t.open_nodes for t in trees.values()):
             start = time.perf_counter()
             open_count = sum(len(t.open_nodes) for t in trees.values())
-            best = _best_splits(base, bin_bounds, trees, level)
+            if packed:
+                best = _best_splits_packed(base, bounds, trees, index, level, exprs)
+            else:
+                best = _best_splits(base, bounds, trees, level)
             for k, t in trees.items():
                 if t.open_nodes:
                     t.apply(best.get(k, {}))
