@@ -171,6 +171,9 @@ class GrownTree:
         )
 
 
+# Levels between reliable checkpoints of the shrinking row set.
+CHECKPOINT_EVERY = 8
+
 # Open nodes are addressed by one long: tree key * NODE_SPAN + node index.
 NODE_SPAN = 1 << 20
 
@@ -261,8 +264,12 @@ class _PackedLevel:
     """Column expressions of one packed level, built once and reused by every level."""
 
     def __init__(self):
-        node = route(F.col("_nodes"), F.col("_b"), F.col("_steps"))
-        self.node = node
+        here = F.col("_nodes")[F.col("_node")]
+        self.step = (
+            F.when(here.getField("left") < 0, F.col("_node"))
+            .when(F.col("_b")[here.getField("feature")] <= here.getField("threshold"), here.getField("left"))
+            .otherwise(here.getField("right"))
+        )
         shift = _FEATURE_BITS + _BIN_BITS
         self.shift = shift
         self.packed = (
@@ -306,17 +313,20 @@ def _best_splits_packed(
             is_open[i] = True
         table.append((index[k], level, t.route_nodes(), is_open, t.n, t.n_pos, t.params.node_size))
     level_df = spark.createDataFrame(table, _LEVEL_SCHEMA, verifySchema=False)
-    at = rows.join(F.broadcast(level_df), "_t").withColumn("_node", exprs.node)
-    hit = at.where(F.col("_open")[F.col("_node")]).select(
+    # Rows arrive at the node they reached last level; one step moves them
+    # below the splits just made, and rows that left the open nodes drop out.
+    at = rows.join(F.broadcast(level_df), "_t").withColumn("_node", exprs.step)
+    kept = at.where(F.col("_open")[F.col("_node")]).select(
         "_t",
         "_node",
         "_w",
         "_y",
+        "_b",
         F.col("_nn")[F.col("_node")].alias("_n"),
         F.col("_np")[F.col("_node")].alias("_npos"),
         "_ns",
-        F.posexplode("_b").alias("_j", "_bin"),
-    )
+    ).persist()
+    hit = kept.select("_t", "_node", "_w", "_y", "_n", "_npos", "_ns", F.posexplode("_b").alias("_j", "_bin"))
     hist = (
         hit.select(exprs.packed.alias("_p"), "_w", "_y", "_n", "_npos", "_ns")
         .groupBy("_p")
@@ -345,7 +355,8 @@ def _best_splits_packed(
         )
         .select(*exprs.unpacked, "_cl", "_pl", "_n", "_npos")
     )
-    return _pick_best(cand, bin_bounds, lambda kn: (key_of[kn >> _NODE_BITS], kn & ((1 << _NODE_BITS) - 1)))
+    best = _pick_best(cand, bin_bounds, lambda kn: (key_of[kn >> _NODE_BITS], kn & ((1 << _NODE_BITS) - 1)))
+    return best, kept.select("_t", "_node", "_w", "_y", "_b"), kept
 
 
 def _pick_best(cand: DataFrame, bin_bounds, split_key) -> dict[int, dict[int, tuple]]:
@@ -460,13 +471,21 @@ def grow_trees(
         # are looked up for every split, so they are kept on the driver.
         bounds = {(r["_j"], r["_bin"]): (r["_lo"], r["_hi"]) for r in bin_bounds.collect()}
     exprs = _PackedLevel() if packed else None
+    current = base.withColumn("_node", F.lit(0)) if packed else None
+    held: list[DataFrame] = []
     try:
         level = 0
         while any(t.open_nodes for t in trees.values()):
             start = time.perf_counter()
             open_count = sum(len(t.open_nodes) for t in trees.values())
             if packed:
-                best = _best_splits_packed(base, bounds, trees, index, level, exprs)
+                best, current, cached = _best_splits_packed(current, bounds, trees, index, level, exprs)
+                held.append(cached)
+                if len(held) > 2:
+                    held.pop(0).unpersist()
+                if level % CHECKPOINT_EVERY == CHECKPOINT_EVERY - 1:
+                    # Cut the lineage of the shrinking row set now and then.
+                    current = current.checkpoint(eager=True)
             else:
                 best = _best_splits(base, bounds, trees, level)
             for k, t in trees.items():
@@ -476,8 +495,11 @@ def grow_trees(
             level += 1
         return trees
     finally:
+        for df in held:
+            df.unpersist()
         base.unpersist()
-        bin_bounds.unpersist()
+        if isinstance(bin_bounds, DataFrame):
+            bin_bounds.unpersist()
 
 
 MODEL_SCHEMA = T.StructType(
