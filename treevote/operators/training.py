@@ -473,6 +473,11 @@ def grow_trees(
     exprs = _PackedLevel() if packed else None
     current = base.withColumn("_node", F.lit(0)) if packed else None
     held: list[DataFrame] = []
+    # Each level's shuffles are bounded by the histogram size, so adaptive
+    # re-planning buys nothing there and its per-stage planning dominates
+    # small levels; it is switched off for the level loop only.
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled", "true")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
         level = 0
         while any(t.open_nodes for t in trees.values()):
@@ -495,6 +500,7 @@ def grow_trees(
             level += 1
         return trees
     finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
         for df in held:
             df.unpersist()
         base.unpersist()
