@@ -10,7 +10,7 @@ from importlib import resources
 
 
 def statements() -> dict[str, str]:
-    """Job name -> reference SQL."""
+    """Job name -> SQL of the expected result."""
     out = {}
     for entry in resources.files(__package__).iterdir():
         if entry.name.endswith(".sql"):
