@@ -12,13 +12,20 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+_WORK_DIR_KEY = "treevote.work.dir"
+
+
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job outputs.
 
-    This is ``spark.checkpoint.dir`` when set; otherwise the SQL warehouse
+    This is ``spark.checkpoint.dir`` when set; otherwise the parent of a
+    checkpoint directory set on the context, or else the SQL warehouse
     directory, which a cluster also keeps on shared storage. The checkpoint
     directory of the context is pointed at the same place when it is unset.
     """
+    known = spark.conf.get(_WORK_DIR_KEY, None)
+    if known:
+        return known
     sc = spark.sparkContext
     conf_dir = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     current = sc.getCheckpointDir()
@@ -31,6 +38,7 @@ def work_dir(spark: SparkSession) -> str:
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/treevote-work"
     if current is None:
         sc.setCheckpointDir(f"{root}/checkpoints")
+    spark.conf.set(_WORK_DIR_KEY, root)
     return root
 
 
