@@ -33,3 +33,22 @@ def baseline_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both baselines through the ensembles' evaluator, one row per model."""
     train, test = _split(spark, data_dir)
     return baselines.baseline_report(train, test)
+
+
+def baseline_report_from_paths(spark: SparkSession, train_path: str, test_path: str, out_path: str | None = None) -> DataFrame:
+    """The baseline entry point over written train and test Parquet (label, f1..f28).
+
+    Prints one result line per model and, with ``out_path``, stores the report.
+    """
+    from treevote.jobs.experiments import examples_from_files
+
+    ex = examples_from_files(spark, train_path, test_path)
+    report = baselines.baseline_report(ex.train(), ex.test()).persist()
+    for r in report.collect():
+        print(
+            f"RESULT model={r['model']} trainSeconds={r['train_seconds']:.2f} "
+            f"accuracy={r['accuracy']} auc={r['auc']}"
+        )
+    if out_path is not None:
+        report.write.mode("overwrite").parquet(out_path)
+    return report
