@@ -22,6 +22,7 @@ from treevote.functions.aggregation import (
     votes,
 )
 from treevote.functions.trees import tree_depth, tree_probability
+from treevote.session import work_dir
 
 # Largest model table (in bytes, estimated from its node count) that is broadcast.
 BROADCAST_LIMIT_BYTES = 256 << 20
@@ -64,7 +65,10 @@ def member_probabilities(
 
     ``probs`` holds each member's P(label = 1) in ``model_id`` order.
     """
-    ens = ensembles(models, key)
+    # The ensemble table is small but costly to build (grouping, tree depths);
+    # it is read twice below, so it is materialised once.
+    work_dir(rows.sparkSession)
+    ens = ensembles(models, key).checkpoint(eager=True)
     stats = ens.select(
         F.collect_list(key).alias("keys"),
         F.sum(F.aggregate(F.col("members"), F.lit(0), lambda a, m: a + F.size(m.getField("nodes")))).alias("nodes"),
