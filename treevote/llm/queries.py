@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from treevote.llm import line_crf, packing, quality_cnn, winnowing
+from treevote.llm import license_rules, line_crf, packing, quality_cnn, winnowing
 from treevote.session import read_table
 
 #: Remainder of crc32(doc_id) by 4 whose labels no model sees.
@@ -58,3 +58,22 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     pieces = packing.pack(docs, rank_file())
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence phrases and notices of every document, with the confidence of the best one as score."""
+    found = license_rules.find_licenses(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    by_phrase = F.transform("phrases", lambda p: p["label"])
+    by_rule = F.transform("detections", lambda d: d["label"])
+    best = F.array_max(F.transform("detections", lambda d: d["confidence"]))
+    listed = lambda labels: F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.aggregate("phrases", F.lit(0).cast("long"), lambda total, p: total + p["places"]).alias("n_base"),
+        F.array_min(F.transform("phrases", lambda p: p["first_word"])).alias("first_word"),
+        F.array_max(F.transform("phrases", lambda p: p["last_word"])).alias("last_word"),
+        listed(by_phrase).alias("base_labels"),
+        listed(F.concat(by_phrase, by_rule)).alias("labels"),
+        F.greatest(F.coalesce(best, F.lit(0.0)), F.when(F.size("phrases") > 0, license_rules.PHRASE_CONFIDENCE).otherwise(0.0)).alias("score"),
+    )
