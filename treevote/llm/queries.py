@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from treevote.llm import license_rules, line_crf, packing, quality_cnn, winnowing
-from treevote.session import read_table
+from treevote.llm import license_rules, line_crf, packing, quality_cnn, secret_forest, shingle_join, warc_chunks, winnowing
+from treevote.session import new_output_dir, read_table
 
 #: Remainder of crc32(doc_id) by 4 whose labels no model sees.
 HELD_OUT = 2
@@ -77,3 +77,23 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
         listed(F.concat(by_phrase, by_rule)).alias("labels"),
         F.greatest(F.coalesce(best, F.lit(0.0)), F.when(F.size("phrases") > 0, license_rules.PHRASE_CONFIDENCE).otherwise(0.0)).alias("score"),
     )
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of candidates and places of likely secrets in every document; the forest learns from clear cases."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "source", "text")
+    forest = secret_forest.train(secret_forest.label_findings(secret_forest.find_candidates(docs, "source")))
+    found = secret_forest.find_secrets(docs, forest, "source")
+    return found.select("doc_id", "n_candidates", F.size("secrets").cast("long").alias("n_secrets"), "secrets")
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes all pages to WARC archives in the work folder and tells, from the archives, what each record holds."""
+    files = warc_chunks.write_archives(warc_chunks.plan_records(read_table(spark, data_dir, "pages")), new_output_dir(spark, "warc"))
+    whole = warc_chunks.read_chunks(files).where("last")
+    return whole.select("page_id", F.col("bytes_so_far").alias("payload_bytes"), F.col("digest_so_far").alias("payload_digest"), "record_type", "refers_to")
+
+
+def shingle_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near duplicates that each document belongs to, by the smallest doc_id in it."""
+    return shingle_join.link_documents(read_table(spark, data_dir, "documents"))
