@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from treevote.llm import license_rules, line_crf, packing, quality_cnn, secret_forest, shingle_join, warc_chunks, winnowing
+from treevote.llm import license_rules, line_crf, packing, pii_disclosure, quality_cnn, secret_forest, shingle_join, warc_chunks, winnowing
 from treevote.session import new_output_dir, read_table
 
 #: Remainder of crc32(doc_id) by 4 whose labels no model sees.
@@ -97,3 +97,15 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def shingle_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near duplicates that each document belongs to, by the smallest doc_id in it."""
     return shingle_join.link_documents(read_table(spark, data_dir, "documents"))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document by kind, and all spans including the terms that disclose it."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    found = pii_disclosure.find_personal_data(docs, keep=["doc_id"])
+    kinds = F.array(*map(F.lit, pii_disclosure.KINDS))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.element_at(kinds, s["kind"] + 1), s["start"], s["end"])), ",")
+    base = F.filter("spans", lambda s: s["kind"] < len(pii_disclosure.KINDS) - 1)
+    places = F.transform("spans", lambda s: s["kind"])
+    counts = [(F.size("spans") - F.size(F.array_remove(places, k))).cast("long").alias(f"n_{name}") for k, name in enumerate(pii_disclosure.KINDS)]
+    return found.select("doc_id", *counts, F.sha2(listed(base).cast("binary"), 256).alias("base_sha256"), listed("spans").alias("spans"))

@@ -100,19 +100,20 @@ def write_archives(planned: DataFrame, folder: str) -> DataFrame:
 class _Inflated:
     """Bytes of consecutive gzip members, a bounded amount at a time."""
 
-    def __init__(self, source: BinaryIO):
+    def __init__(self, source: BinaryIO, chunk_bytes: int):
+        self.chunk_bytes = chunk_bytes
         self.source, self.gzip, self.ready, self.packed = source, zlib.decompressobj(31), b"", b""
 
     def fill(self) -> bool:
-        """Adds at most CHUNK_BYTES to what is ready; False at the end of the file."""
+        """Adds at most chunk_bytes to what is ready; False at the end of the file."""
         while True:
             if self.gzip.eof:
                 self.packed, self.gzip = self.gzip.unused_data, zlib.decompressobj(31)
             if not self.packed:
-                self.packed = self.source.read(CHUNK_BYTES)
+                self.packed = self.source.read(self.chunk_bytes)
                 if not self.packed:
                     return False
-            more = self.gzip.decompress(self.packed, CHUNK_BYTES)
+            more = self.gzip.decompress(self.packed, self.chunk_bytes)
             self.packed = b"" if self.gzip.eof else self.gzip.unconsumed_tail
             if more:
                 self.ready += more
@@ -127,11 +128,11 @@ class _Inflated:
         return found
 
     def take(self, size: int) -> Iterator[bytes]:
-        """The next `size` bytes in pieces of at most CHUNK_BYTES."""
+        """The next `size` bytes in pieces of at most chunk_bytes."""
         while size:
             if not self.ready and not self.fill():
                 raise EOFError("the archive ends inside a record")
-            piece = self.ready[: min(size, CHUNK_BYTES)]
+            piece = self.ready[: min(size, self.chunk_bytes)]
             self.ready, size = self.ready[len(piece) :], size - len(piece)
             yield piece
 
@@ -145,10 +146,10 @@ def _page(field: str | None) -> int | None:
     return int(number) if number.lstrip("-").isdigit() else None
 
 
-def _chunks(path: str) -> Iterator[tuple]:
+def _chunks(path: str, chunk_bytes: int) -> Iterator[tuple]:
     """Rows of the chunk table of one archive."""
     with _open(path) as source:
-        stream, position = _Inflated(source), 0
+        stream, position = _Inflated(source, chunk_bytes), 0
         while (header := stream.until(b"\r\n\r\n")) is not None:
             record = _fields(header)
             http = stream.until(b"\r\n\r\n")
@@ -167,10 +168,10 @@ def _chunks(path: str) -> Iterator[tuple]:
             position += 1
 
 
-def read_chunks(files: DataFrame) -> DataFrame:
+def read_chunks(files: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """The chunk table of archives (column file), with the columns of CHUNKS.
 
-    Chunks of a record are in order; the `last` one has the size and digest of the whole payload. A revisit is one
+    Chunks have at most chunk_bytes and those of a record are in order; the `last` one has the size and digest of the whole payload. A revisit is one
     chunk without bytes that has the size and digest of the payload it stands for.
     """
     names = [c.split()[0] for c in CHUNKS.split(", ")]
@@ -184,10 +185,10 @@ def read_chunks(files: DataFrame) -> DataFrame:
         waiting, size = [], 0
         for rows in batches:
             for path in rows.column("file").to_pylist():
-                for chunk in _chunks(path):
+                for chunk in _chunks(path, chunk_bytes):
                     waiting.append(chunk)
                     size += len(chunk[8]) + 200
-                    if size > 4 * CHUNK_BYTES:
+                    if size > 4 * chunk_bytes:
                         yield batch(waiting)
                         waiting, size = [], 0
         if waiting:
