@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from treevote.llm.text_batches import Lookup, Words, gram_hashes, gram_hashes_at, map_texts, mix, slices, words
+from treevote.llm.text_batches import Lookup, Words, gram_hashes, gram_hashes_at, gram_starts, map_texts, mix, slices, words
 from treevote.session import new_output_dir
 
 SHINGLE = 5
@@ -24,6 +24,9 @@ SKETCH_BITS = 1024
 #: Shingles, by frequency, that stand last in the order of the index.
 FREQUENT = 100_000
 _KEY_BITS = 1 << 24
+#: Lowest bits of an index entry: the set's size, as far as it fits, and whether the shingle comes late in the set.
+_SIZE_BITS = 23
+_SHORT_LIST = 64
 _ROWS = 512
 
 
@@ -64,12 +67,15 @@ class _Order:
 
 
 def _frequent_shingles(docs: DataFrame) -> np.ndarray:
-    """At most FREQUENT shingles, the most frequent first, counted where some documents of a task share them."""
+    """At most FREQUENT shingles, the most frequent first, counted where they occur again among a few documents."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, data, bounds in slices(batches):
-            texts = [np.unique(t) for t in {t.tobytes(): t for t in _shingles(words(data, bounds, lower=True))}.values()]
-            names, counts = np.unique(np.concatenate(texts), return_counts=True)
+            found = words(data, bounds, lower=True)
+            names = np.sort(gram_hashes(found.hash, SHINGLE)[gram_starts(found, SHINGLE)])
+            edges = np.flatnonzero(np.concatenate([[True], names[1:] != names[:-1], [True]])) if len(names) else np.zeros(1, np.int64)
+            counts = np.diff(edges)
+            names = names[edges[:-1]]
             yield pa.RecordBatch.from_arrays([_long(names[counts > 1]), pa.array(counts[counts > 1])], names=["shingle", "n"])
 
     counted = docs.select("text").mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
@@ -77,6 +83,17 @@ def _frequent_shingles(docs: DataFrame) -> np.ndarray:
     return rows.column("shingle").to_numpy().astype(np.int64).view(np.uint64)
 
 
+def _entries(shingles: np.ndarray) -> np.ndarray:
+    """The first quarter of a set as index entries: 40 bits of the shingle's hash, then size and lateness.
+
+    Sets with equal bits of different shingles only meet in vain. The smaller of two sets that link has a shared
+    shingle in its first seventh, so two late entries need not meet.
+    """
+    size = len(shingles)
+    late = np.arange(size // 4 + 1) > size // 7
+    return (mix(shingles[: size // 4 + 1]) >> np.uint64(24) << np.uint64(_SIZE_BITS)) | np.uint64(2 * min(size, (1 << _SIZE_BITS - 1) - 1)) | late.astype(np.uint64)
+
+
 def _describe(order: _Order, data: np.ndarray, bounds: np.ndarray) -> list[pa.Array]:
     """Per text: key and size of its set, its sketch, and its part of the index (once for equal sets)."""
     sets = order.sets(data, bounds)
@@ -90,7 +107,7 @@ def _describe(order: _Order, data: np.ndarray, bounds: np.ndarray) -> list[pa.Ar
     sketches = np.packbits(flags.astype(np.uint8).reshape(len(sets), SKETCH_BITS), axis=1)
     listed = np.zeros(len(sets), bool)
     listed[np.unique(keys, return_index=True)[1]] = True
-    parts = [s[: len(s) // 4 + 1] if new else s[:0] for s, new in zip(sets, listed.tolist(), strict=True)]
+    parts = [_entries(s) if new else s[:0] for s, new in zip(sets, listed.tolist(), strict=True)]
     offsets = np.cumsum([0, *map(len, parts)]).astype(np.int32)
     return [
         pa.array(keys.view(np.int64), mask=sizes == 0),
@@ -116,16 +133,19 @@ def _by_list(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
 
 
 def _skip_lonely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Index rows (token, size, set) that have a neighbour of like size in their list; equal rows count once."""
-    for columns in _by_list(batches):
-        new = np.ones(len(columns[0]), bool)
-        new[1:] = (columns[0][1:] != columns[0][:-1]) | (columns[2][1:] != columns[2][:-1])
-        token, size, key = (c[new] for c in columns)
-        near = (token[1:] == token[:-1]) & (4 * size[:-1] >= 3 * size[1:])
-        kept = np.zeros(len(token), bool)
-        kept[1:] |= near
-        kept[:-1] |= near
-        yield pa.RecordBatch.from_arrays([pa.array(c[kept]) for c in (token, size, key)], names=["token", "size", "set"])
+    """Sorted index rows (token, entry, set) that can meet another: one of them is early and no larger, and sizes are alike."""
+    for token, entry, key in _by_list(batches):
+        new = np.ones(len(token), bool)
+        new[1:] = (entry[1:] != entry[:-1]) | (key[1:] != key[:-1])
+        token, entry, key = token[new], entry[new], key[new]
+        size, early = entry % (1 << _SIZE_BITS) // 2, entry % 2 == 0
+        rows = np.arange(len(token))
+        before = np.concatenate([[-1], np.maximum.accumulate(np.where(early, rows, -1))[:-1]])
+        meets = (before >= 0) & (token[before] == token) & (4 * size[before] >= 3 * size)
+        after = np.zeros(len(token), bool)
+        after[:-1] = early[:-1] & (token[1:] == token[:-1]) & (4 * size[:-1] >= 3 * size[1:])
+        kept = meets | after
+        yield pa.RecordBatch.from_arrays([pa.array(c[kept]) for c in (token, key)], names=["token", "set"])
 
 
 def _may_link(sketch: np.ndarray, size: np.ndarray, rows: np.ndarray, others: np.ndarray) -> np.ndarray:
@@ -140,6 +160,31 @@ def _may_link(sketch: np.ndarray, size: np.ndarray, rows: np.ndarray, others: np
     return fits
 
 
+def _in_short_lists(token: np.ndarray, size: np.ndarray, sketch: np.ndarray, label: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs that may link in many short lists at once: rows at distance 1, then 2, and so on.
+
+    label None: each row with the first one of its list that it may link to. Otherwise all pairs of unlike labels.
+    """
+    ends = np.searchsorted(token, token, "right")
+    rows, pairs = np.arange(len(token)), []
+    for distance in range(1, _SHORT_LIST):
+        rows = rows[rows + distance < ends[rows]]
+        if not len(rows):
+            break
+        a, b = rows, rows + distance
+        fits = (4 * size[a] >= 3 * size[b]) & (4 * size[b] >= 3 * size[a])
+        if label is not None:
+            fits &= label[a] != label[b]
+        a, b = a[fits], b[fits]
+        near = 7 * np.bitwise_count(sketch[a] ^ sketch[b]).sum(axis=1, dtype=np.int64) <= size[a] + size[b]
+        pairs.append(np.stack([b[near], a[near]]))
+    found = np.concatenate(pairs, axis=1) if pairs else np.zeros((2, 0), np.int64)
+    if label is None:
+        found = found[:, np.lexsort((found[1], found[0]))]
+        found = found[:, np.unique(found[0], return_index=True)[1]]
+    return found[0], found[1]
+
+
 def _to_leaders(sketch: np.ndarray, size: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Pairs of sets and the leaders that they may link to; a set that meets no leader becomes one."""
     leaders = np.zeros(0, np.int64)
@@ -178,21 +223,27 @@ def _candidates(lists: DataFrame, sets: DataFrame, groups: DataFrame | None) ->
     groups: set, label of what is known to belong together; None: nothing is known yet.
     """
     grouped = groups is not None
-    rows = lists.join(sets.select("set", "sketch"), "set")
+    rows = lists.join(sets.select("set", "size", "sketch"), "set")
     rows = rows.join(groups, "set", "left").withColumn("label", F.coalesce("label", "set")) if grouped else rows.withColumn("label", F.lit(0).cast("long"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for token, size, key, label, raw in _by_list(batches):
             sketch = np.frombuffer(b"".join(raw), np.uint64).reshape(len(raw), -1)
-            edges = [0, *(np.flatnonzero(token[1:] != token[:-1]) + 1).tolist(), len(token)]
+            edges = np.concatenate([[0], np.flatnonzero(token[1:] != token[:-1]) + 1, [len(token)]])
+            lengths = np.diff(edges)
             found = [np.zeros((3, 0), np.int64)]
-            for first, end in zip(edges[:-1], edges[1:], strict=True):
+
+            def add(a: np.ndarray, b: np.ndarray) -> None:
+                found.append(np.stack([np.minimum(key[a], key[b]), np.maximum(key[a], key[b]), token[a]]))
+
+            short = np.flatnonzero(np.repeat(lengths <= _SHORT_LIST, lengths))
+            a, b = _in_short_lists(token[short], size[short], sketch[short], label[short] if grouped else None)
+            add(short[a], short[b])
+            # Long lists go by leaders, so that copies of one text are not all compared with each other.
+            for first, end in zip(edges[:-1][lengths > _SHORT_LIST].tolist(), edges[1:][lengths > _SHORT_LIST].tolist(), strict=True):
                 here = slice(first, end)
-                pairs = _across(sketch[here], size[here], label[here]) if grouped else _to_leaders(sketch[here], size[here])
-                for a, b in pairs:
-                    if len(a):
-                        a, b = key[first + a], key[first + b]
-                        found.append(np.stack([np.minimum(a, b), np.maximum(a, b), np.full(len(a), token[first])]))
+                for a, b in _across(sketch[here], size[here], label[here]) if grouped else _to_leaders(sketch[here], size[here]):
+                    add(first + a, first + b)
             pairs = np.unique(np.concatenate(found, axis=1), axis=1)
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in pairs], names=["a", "b", "token"])
 
@@ -203,7 +254,7 @@ def _candidates(lists: DataFrame, sets: DataFrame, groups: DataFrame | None) ->
 def _verify(pairs: DataFrame, docs: DataFrame, sets: DataFrame, order: _Order) -> DataFrame:
     """The pairs (a, b) whose sets link, by counting what they share; only the texts of these sets are read again."""
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct().join(sets.select("set", "first_id"), "set").select("set", F.col("first_id").alias("doc_id"))
-    # Flags of the wanted ids, of fixed size: they let through a few others, which the join removes.
+    # Flags of the wanted ids, of fixed size: they let through a few others, whose sets no pair asks for.
     slot = F.pmod("doc_id", F.lit(_KEY_BITS))
     flags = np.zeros(_KEY_BITS // 64, np.int64)
     for row in wanted.groupBy(F.floor(slot / 64).alias("word")).agg(F.bit_or(F.expr(f"shiftleft(1L, cast(pmod(doc_id, {_KEY_BITS}) % 64 as int))")).alias("bits")).collect():
@@ -215,16 +266,16 @@ def _verify(pairs: DataFrame, docs: DataFrame, sets: DataFrame, order: _Order) -
         for rows, data, bounds in slices(some):
             found = order.sets(data, bounds)
             shingles = pa.ListArray.from_arrays(np.cumsum([0, *map(len, found)]).astype(np.int32), _long(np.concatenate(found)))
-            yield pa.RecordBatch.from_arrays([rows.column("doc_id"), _describe_key(found), shingles], names=["doc_id", "set", "shingles"])
+            yield pa.RecordBatch.from_arrays([_keys(found), shingles], names=["set", "shingles"])
 
-    texts = docs.where("doc_id is not null").select("doc_id", "text").mapInArrow(read, "doc_id long, set long, shingles array<long>")
-    texts = texts.join(wanted, ["doc_id", "set"]).dropDuplicates(["set"]).select("set", "shingles")
+    texts = docs.where("doc_id is not null").select("doc_id", "text").mapInArrow(read, "set long, shingles array<long>").dropDuplicates(["set"])
     both = pairs.join(texts.toDF("a", "left"), "a").join(texts.toDF("b", "right"), "b")
     shared = F.size(F.array_intersect("left", "right"))
     return both.where(100 * shared >= 75 * (F.size("left") + F.size("right") - shared)).select("a", "b")
 
 
-def _describe_key(sets: list[np.ndarray]) -> pa.Array:
+def _keys(sets: list[np.ndarray]) -> pa.Array:
+    """The keys that _describe gives to sets."""
     keys = [mix(np.array([mix(s).sum(dtype=np.uint64) + np.uint64(len(s))], np.uint64))[0] for s in sets]
     return _long(np.array(keys, np.uint64))
 
@@ -260,11 +311,11 @@ def link_documents(docs: DataFrame) -> DataFrame:
     described.write.parquet(folder)
     described = spark.read.parquet(folder)
     listed = described.where("set is not null")
-    sets = listed.where("doc_id is not null").groupBy("set").agg(F.min("doc_id").alias("first_id"), F.first("sketch").alias("sketch")).checkpoint()
+    sets = listed.where("doc_id is not null").groupBy("set").agg(F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("size"), F.first("sketch").alias("sketch")).checkpoint()
 
-    index = listed.select(F.explode("part").alias("token"), F.col("n_shingles").alias("size"), "set")
-    index = index.repartition("token").sortWithinPartitions("token", "size", "set")
-    lists = index.mapInArrow(_skip_lonely, "token long, size long, set long").checkpoint()
+    token = F.shiftright("entry", _SIZE_BITS)
+    index = listed.select(F.explode("part").alias("entry"), "set").repartition(token).sortWithinPartitions("entry", "set")
+    lists = index.select(token.alias("token"), "entry", "set").mapInArrow(_skip_lonely, "token long, set long").checkpoint()
 
     first = _candidates(lists, sets, None).checkpoint()
     links = _verify(first.select("a", "b").distinct(), docs, sets, order).checkpoint()
