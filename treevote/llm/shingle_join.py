@@ -218,7 +218,7 @@ def _across(sketch: np.ndarray, size: np.ndarray, group: np.ndarray) -> Iterator
 
 
 def _candidates(lists: DataFrame, sets: DataFrame, groups: DataFrame | None) -> DataFrame:
-    """Pairs of sets (a < b) of the same list that may link, with the list's token.
+    """Pairs of sets (a < b) of the same list that may link, with the list's token and how far their sketches differ.
 
     groups: set, label of what is known to belong together; None: nothing is known yet.
     """
@@ -231,10 +231,11 @@ def _candidates(lists: DataFrame, sets: DataFrame, groups: DataFrame | None) ->
             sketch = np.frombuffer(b"".join(raw), np.uint64).reshape(len(raw), -1)
             edges = np.concatenate([[0], np.flatnonzero(token[1:] != token[:-1]) + 1, [len(token)]])
             lengths = np.diff(edges)
-            found = [np.zeros((3, 0), np.int64)]
+            found = [np.zeros((4, 0), np.int64)]
 
             def add(a: np.ndarray, b: np.ndarray) -> None:
-                found.append(np.stack([np.minimum(key[a], key[b]), np.maximum(key[a], key[b]), token[a]]))
+                differ = np.bitwise_count(sketch[a] ^ sketch[b]).sum(axis=1, dtype=np.int64)
+                found.append(np.stack([np.minimum(key[a], key[b]), np.maximum(key[a], key[b]), 0 * token[a] if grouped else token[a], differ]))
 
             short = np.flatnonzero(np.repeat(lengths <= _SHORT_LIST, lengths))
             a, b = _in_short_lists(token[short], size[short], sketch[short], label[short] if grouped else None)
@@ -245,10 +246,16 @@ def _candidates(lists: DataFrame, sets: DataFrame, groups: DataFrame | None) ->
                 for a, b in _across(sketch[here], size[here], label[here]) if grouped else _to_leaders(sketch[here], size[here]):
                     add(first + a, first + b)
             pairs = np.unique(np.concatenate(found, axis=1), axis=1)
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in pairs], names=["a", "b", "token"])
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in pairs], names=["a", "b", "token", "differ"])
 
     ordered = rows.repartition("token").sortWithinPartitions("token", "size", "set")
-    return ordered.select("token", "size", "set", "label", "sketch").mapInArrow(compare, "a long, b long, token long")
+    return ordered.select("token", "size", "set", "label", "sketch").mapInArrow(compare, "a long, b long, token long, differ long")
+
+
+def _closest(pairs: DataFrame) -> DataFrame:
+    """For each set, its pair with the closest sketch."""
+    best = [pairs.groupBy(x).agg(F.min_by(y, F.struct("differ", y)).alias(y)).select("a", "b") for x, y in (("a", "b"), ("b", "a"))]
+    return best[0].union(best[1]).distinct()
 
 
 def _verify(pairs: DataFrame, docs: DataFrame, sets: DataFrame, order: _Order) -> DataFrame:
@@ -318,12 +325,20 @@ def link_documents(docs: DataFrame) -> DataFrame:
     lists = index.select(token.alias("token"), "entry", "set").mapInArrow(_skip_lonely, "token long, set long").checkpoint()
 
     first = _candidates(lists, sets, None).checkpoint()
-    links = _verify(first.select("a", "b").distinct(), docs, sets, order).checkpoint()
+    tested = _closest(first).checkpoint()
+    links = _verify(tested, docs, sets, order).checkpoint()
     # Lists in which no set met a leader have no pair that may link.
     open_lists = lists.join(first.select("token").distinct(), "token", "left_semi")
-    second = _candidates(open_lists, sets, components(links)).select("a", "b").distinct()
-    second = second.join(first.select("a", "b").distinct(), ["a", "b"], "left_anti").checkpoint()
-    labels = components(links.union(_verify(second, docs, sets, order)).checkpoint())
+    left = _candidates(open_lists, sets, components(links)).groupBy("a", "b").agg(F.min("differ").alias("differ")).join(tested, ["a", "b"], "left_anti").checkpoint()
+    # The closest pairs first: most others are then known to belong together and need no comparison.
+    closest = _closest(left).checkpoint()
+    links = links.union(_verify(closest, docs, sets, order)).checkpoint()
+    known = components(links)
+    left = left.join(closest, ["a", "b"], "left_anti")
+    for end in ("a", "b"):
+        left = left.join(known.toDF(end, f"label_{end}"), end, "left").withColumn(f"label_{end}", F.coalesce(f"label_{end}", end))
+    more = _verify(left.where("label_a != label_b").select("a", "b").checkpoint(), docs, sets, order).checkpoint()
+    labels = known if more.isEmpty() else components(links.union(more).checkpoint())
 
     of_set = sets.select("set", "first_id").join(labels, "set", "left").withColumn("label", F.coalesce("label", "set"))
     smallest = of_set.groupBy("label").agg(F.min("first_id").alias("smallest"))
