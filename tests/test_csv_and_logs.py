@@ -68,3 +68,12 @@ def test_result_lines(spark):
     assert res[0]["fraction"] is None and res[0]["aggregation"] == "vote"
     sc = sweep_logs.parse_scaling(logs).first()
     assert sc["elapsed_seconds"] == 12.5 and sc["training_passes"] == 24
+
+
+def test_tabs_are_part_of_a_field(spark):
+    from treevote.sources.csv_lines import check_lines
+
+    fields = ["1"] + ["0.5"] * 28
+    lines = [(0, " , ".join(fields) + "\r"), (1, ",".join(["1\t", *fields[1:]]))]
+    found = {r.line_id: r.status for r in check_lines(spark.createDataFrame(lines, "line_id long, line string")).collect()}
+    assert found == {0: "ok", 1: "unreadable"}

@@ -163,3 +163,8 @@ def test_many_trees_grow_independently(spark):
     assert both[1].nodes() == brute_force_tree(rows_a, p1)
     assert both[2].nodes() == brute_force_tree(rows_b, p2)
     assert F is not None
+
+
+def test_splits_on_a_feature_beyond_the_256th(spark):
+    rows = [([0.0] * 280 + [float(i % 2)] + [0.0] * 19, i % 2, 1) for i in range(40)]
+    assert fit(spark, rows, TreeParams(max_depth=2, max_nodes=4, node_size=1), bins=32).nodes()[0][0] == 280

@@ -1,8 +1,8 @@
 -- Status of every raw CSV line, first that applies.
 WITH t AS (
-  SELECT line_id, trim(line, ' ' || chr(13) || chr(9)) AS text FROM csv_lines
+  SELECT line_id, trim(line, ' ' || chr(13)) AS text FROM csv_lines
 ), f AS (
-  SELECT line_id, text, list_transform(string_split(text, ','), lambda x: trim(x, ' ' || chr(13) || chr(9))) AS tok FROM t
+  SELECT line_id, text, list_transform(string_split(text, ','), lambda x: trim(x, ' ' || chr(13))) AS tok FROM t
 )
 SELECT line_id, CASE
     WHEN text = '' THEN 'blank'

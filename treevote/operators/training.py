@@ -48,6 +48,7 @@ from pyspark.sql import types as T
 
 from treevote.functions.trees import route, value_bin
 from treevote.schema import NODES_TYPE, TreeParams
+from treevote.session import work_dir
 
 log = logging.getLogger(__name__)
 
@@ -233,8 +234,8 @@ def _best_splits(
     return _pick_best(cand, bin_bounds, lambda kn: divmod(kn, NODE_SPAN))
 
 
-# Packed histogram keys: tree index (20 bits) | node (12) | feature (8) | bin (16).
-_BIN_BITS, _FEATURE_BITS, _NODE_BITS, _TREE_BITS = 16, 8, 12, 20
+# Packed histogram keys: tree index (20 bits) | node (12) | feature (15) | bin (16).
+_BIN_BITS, _FEATURE_BITS, _NODE_BITS, _TREE_BITS = 16, 15, 12, 20
 _BIN_OFFSET = 1 << (_BIN_BITS - 1)
 
 
@@ -470,6 +471,7 @@ def grow_trees(
         # Binned bounds are few (features x bins, whatever the row count) and
         # are looked up for every split, so they are kept on the driver.
         bounds = {(r["_j"], r["_bin"]): (r["_lo"], r["_hi"]) for r in bin_bounds.collect()}
+    work_dir(spark)  # the level loop writes checkpoints
     exprs = _PackedLevel() if packed else None
     current = base.withColumn("_node", F.lit(0)) if packed else None
     held: list[DataFrame] = []
