@@ -94,8 +94,15 @@ def _entries(shingles: np.ndarray) -> np.ndarray:
     return (mix(shingles[: size // 4 + 1]) >> np.uint64(24) << np.uint64(_SIZE_BITS)) | np.uint64(2 * min(size, (1 << _SIZE_BITS - 1) - 1)) | late.astype(np.uint64)
 
 
+def _wide_sketch(mixed: np.ndarray) -> bytes:
+    """A sketch of two to four flags for each shingle; its halves, one flipped by the other, are the next smaller sketch."""
+    flags = 1 << (2 * len(mixed) - 1).bit_length()
+    odd = np.bincount((mixed & np.uint64(flags - 1)).astype(np.int64), minlength=flags) & 1
+    return np.packbits(odd.astype(np.uint8)).tobytes()
+
+
 def _describe(order: _Order, data: np.ndarray, bounds: np.ndarray) -> list[pa.Array]:
-    """Per text: key and size of its set, its sketch, and its part of the index (once for equal sets)."""
+    """Per text: key and size of its set, its sketches, and its part of the index (once for equal sets)."""
     sets = order.sets(data, bounds)
     sizes = np.array([len(s) for s in sets])
     mixed = mix(np.concatenate(sets))
@@ -113,6 +120,7 @@ def _describe(order: _Order, data: np.ndarray, bounds: np.ndarray) -> list[pa.Ar
         pa.array(keys.view(np.int64), mask=sizes == 0),
         pa.array(sizes.astype(np.int64)),
         pa.array([s.tobytes() for s in sketches], pa.binary()),
+        pa.array([_wide_sketch(mixed[end - size : end]) if size > SKETCH_BITS else None for size, end in zip(sizes.tolist(), ends.tolist(), strict=True)], pa.binary()),
         pa.ListArray.from_arrays(offsets, _long(np.concatenate(parts))),
     ]
 
@@ -252,6 +260,32 @@ def _candidates(lists: DataFrame, sets: DataFrame, groups: DataFrame | None) ->
     return ordered.select("token", "size", "set", "label", "sketch").mapInArrow(compare, "a long, b long, token long, differ long")
 
 
+def _wide_difference(a: bytes, b: bytes) -> int:
+    """In how many flags two wide sketches differ, at the size of the smaller one."""
+    x, y = sorted((np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)), key=len)
+    while len(y) > len(x):
+        y = y[: len(y) // 2] ^ y[len(y) // 2 :]
+    return int(np.bitwise_count(x ^ y).sum(dtype=np.int64))
+
+
+def _screen(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs (a, b, differ), each once, that still may link by the wide sketches of long sets."""
+    wide = sets.where("wide is not null").select("set", "size", "wide")
+    both = pairs.groupBy("a", "b").agg(F.min("differ").alias("differ"))
+    both = both.join(wide.toDF("a", "size_a", "wide_a"), "a", "left").join(wide.toDF("b", "size_b", "wide_b"), "b", "left")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batches:
+            differ = rows.column("differ").to_numpy().copy()
+            sizes = rows.column("sizes").fill_null(0).to_numpy()
+            for i in np.flatnonzero(sizes).tolist():
+                differ[i] = _wide_difference(rows.column("wide_a")[i].as_py(), rows.column("wide_b")[i].as_py())
+            kept = pa.array((sizes == 0) | (7 * differ <= sizes))
+            yield pa.RecordBatch.from_arrays([rows.column("a"), rows.column("b"), pa.array(differ)], names=["a", "b", "differ"]).filter(kept)
+
+    return both.select("a", "b", "differ", (F.col("size_a") + F.col("size_b")).alias("sizes"), "wide_a", "wide_b").mapInArrow(compare, "a long, b long, differ long")
+
+
 def _closest(pairs: DataFrame) -> DataFrame:
     """For each set, its pair with the closest sketch."""
     best = [pairs.groupBy(x).agg(F.min_by(y, F.struct("differ", y)).alias(y)).select("a", "b") for x, y in (("a", "b"), ("b", "a"))]
@@ -314,22 +348,22 @@ def link_documents(docs: DataFrame) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     order = _Order(_frequent_shingles(docs))
     folder = new_output_dir(spark, "shingles")
-    described = map_texts(docs, lambda data, bounds: _describe(order, data, bounds), "set long, n_shingles long, sketch binary, part array<long>", ["doc_id"])
+    described = map_texts(docs, lambda data, bounds: _describe(order, data, bounds), "set long, n_shingles long, sketch binary, wide binary, part array<long>", ["doc_id"])
     described.write.parquet(folder)
     described = spark.read.parquet(folder)
     listed = described.where("set is not null")
-    sets = listed.where("doc_id is not null").groupBy("set").agg(F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("size"), F.first("sketch").alias("sketch")).checkpoint()
+    sets = listed.where("doc_id is not null").groupBy("set").agg(F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("size"), F.first("sketch").alias("sketch"), F.first("wide").alias("wide")).checkpoint()
 
     token = F.shiftright("entry", _SIZE_BITS)
     index = listed.select(F.explode("part").alias("entry"), "set").repartition(token).sortWithinPartitions("entry", "set")
     lists = index.select(token.alias("token"), "entry", "set").mapInArrow(_skip_lonely, "token long, set long").checkpoint()
 
     first = _candidates(lists, sets, None).checkpoint()
-    tested = _closest(first).checkpoint()
+    tested = _closest(_screen(first, sets).checkpoint()).checkpoint()
     links = _verify(tested, docs, sets, order).checkpoint()
     # Lists in which no set met a leader have no pair that may link.
     open_lists = lists.join(first.select("token").distinct(), "token", "left_semi")
-    left = _candidates(open_lists, sets, components(links)).groupBy("a", "b").agg(F.min("differ").alias("differ")).join(tested, ["a", "b"], "left_anti").checkpoint()
+    left = _screen(_candidates(open_lists, sets, components(links)).join(tested, ["a", "b"], "left_anti"), sets).checkpoint()
     # The closest pairs first: most others are then known to belong together and need no comparison.
     closest = _closest(left).checkpoint()
     links = links.union(_verify(closest, docs, sets, order)).checkpoint()
