@@ -27,6 +27,10 @@ _KEY_BITS = 1 << 24
 #: Lowest bits of an index entry: the set's size, as far as it fits, and whether the shingle comes late in the set.
 _SIZE_BITS = 23
 _SHORT_LIST = 64
+#: Lists of so few sets are compared completely at once, and need no second look.
+_TINY_LIST = 8
+#: Stands for the token of such lists; tokens have 41 bits.
+_SETTLED = 1 << 62
 _ROWS = 512
 
 
@@ -228,7 +232,8 @@ def _across(sketch: np.ndarray, size: np.ndarray, group: np.ndarray) -> Iterator
 def _candidates(lists: DataFrame, sets: DataFrame, groups: DataFrame | None) -> DataFrame:
     """Pairs of sets (a < b) of the same list that may link, with the list's token and how far their sketches differ.
 
-    groups: set, label of what is known to belong together; None: nothing is known yet.
+    groups: set, label of what is known to belong together; None: nothing is known yet. Then tiny lists give all such
+    pairs under the token _SETTLED, and longer ones only pairs of sets and leaders.
     """
     grouped = groups is not None
     rows = lists.join(sets.select("set", "size", "sketch"), "set")
@@ -241,11 +246,16 @@ def _candidates(lists: DataFrame, sets: DataFrame, groups: DataFrame | None) ->
             lengths = np.diff(edges)
             found = [np.zeros((4, 0), np.int64)]
 
-            def add(a: np.ndarray, b: np.ndarray) -> None:
+            tiny = 0 if grouped else _TINY_LIST
+
+            def add(a: np.ndarray, b: np.ndarray, settled: bool = grouped) -> None:
                 differ = np.bitwise_count(sketch[a] ^ sketch[b]).sum(axis=1, dtype=np.int64)
-                found.append(np.stack([np.minimum(key[a], key[b]), np.maximum(key[a], key[b]), 0 * token[a] if grouped else token[a], differ]))
+                found.append(np.stack([np.minimum(key[a], key[b]), np.maximum(key[a], key[b]), np.full(len(a), _SETTLED) if settled else token[a], differ]))
 
-            short = np.flatnonzero(np.repeat(lengths <= _SHORT_LIST, lengths))
+            few = np.flatnonzero(np.repeat(lengths <= tiny, lengths))
+            a, b = _in_short_lists(token[few], size[few], sketch[few], key[few])
+            add(few[a], few[b], settled=True)
+            short = np.flatnonzero(np.repeat((lengths > tiny) & (lengths <= _SHORT_LIST), lengths))
             a, b = _in_short_lists(token[short], size[short], sketch[short], label[short] if grouped else None)
             add(short[a], short[b])
             # Long lists go by leaders, so that copies of one text are not all compared with each other.
@@ -292,6 +302,13 @@ def _closest(pairs: DataFrame) -> DataFrame:
     return best[0].union(best[1]).distinct()
 
 
+def _apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """The pairs of sets that groups (set, label) do not hold together yet."""
+    for end in ("a", "b"):
+        pairs = pairs.join(groups.toDF(end, f"label_{end}"), end, "left").withColumn(f"label_{end}", F.coalesce(f"label_{end}", end))
+    return pairs.where("label_a != label_b").select("a", "b", "differ")
+
+
 def _verify(pairs: DataFrame, docs: DataFrame, sets: DataFrame, order: _Order) -> DataFrame:
     """The pairs (a, b) whose sets link, by counting what they share; only the texts of these sets are read again."""
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct().join(sets.select("set", "first_id"), "set").select("set", F.col("first_id").alias("doc_id"))
@@ -359,19 +376,20 @@ def link_documents(docs: DataFrame) -> DataFrame:
     lists = index.select(token.alias("token"), "entry", "set").mapInArrow(_skip_lonely, "token long, set long").checkpoint()
 
     first = _candidates(lists, sets, None).checkpoint()
-    tested = _closest(_screen(first, sets).checkpoint()).checkpoint()
+    near = _screen(first, sets).checkpoint()
+    tested = _closest(near).checkpoint()
     links = _verify(tested, docs, sets, order).checkpoint()
+    known = components(links)
     # Lists in which no set met a leader have no pair that may link.
-    open_lists = lists.join(first.select("token").distinct(), "token", "left_semi")
-    left = _screen(_candidates(open_lists, sets, components(links)).join(tested, ["a", "b"], "left_anti"), sets).checkpoint()
+    open_lists = lists.join(first.where(F.col("token") != _SETTLED).select("token").distinct(), "token", "left_semi")
+    others = _screen(_candidates(open_lists, sets, known).join(near, ["a", "b"], "left_anti"), sets)
+    left = others.union(_apart(near.join(tested, ["a", "b"], "left_anti"), known)).checkpoint()
     # The closest pairs first: most others are then known to belong together and need no comparison.
     closest = _closest(left).checkpoint()
     links = links.union(_verify(closest, docs, sets, order)).checkpoint()
     known = components(links)
-    left = left.join(closest, ["a", "b"], "left_anti")
-    for end in ("a", "b"):
-        left = left.join(known.toDF(end, f"label_{end}"), end, "left").withColumn(f"label_{end}", F.coalesce(f"label_{end}", end))
-    more = _verify(left.where("label_a != label_b").select("a", "b").checkpoint(), docs, sets, order).checkpoint()
+    left = _apart(left.join(closest, ["a", "b"], "left_anti"), known)
+    more = _verify(left.select("a", "b").checkpoint(), docs, sets, order).checkpoint()
     labels = known if more.isEmpty() else components(links.union(more).checkpoint())
 
     of_set = sets.select("set", "first_id").join(labels, "set", "left").withColumn("label", F.coalesce("label", "set"))
