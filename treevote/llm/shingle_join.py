@@ -21,6 +21,9 @@ from treevote.session import new_output_dir
 SHINGLE = 5
 #: Flags of a set's sketch. Two sets differ in at least as many shingles as their sketches do in flags.
 SKETCH_BITS = 1024
+#: Half of the flags of a sketch differ at most between unlike sets, which tells nothing about larger sets than this.
+#: Their sketches are left blank, and only their wide sketches are compared.
+SKETCHED = 7 * SKETCH_BITS // 4
 #: Shingles, by frequency, that stand last in the order of the index.
 FREQUENT = 100_000
 _KEY_BITS = 1 << 24
@@ -99,8 +102,8 @@ def _entries(shingles: np.ndarray) -> np.ndarray:
 
 
 def _wide_sketch(mixed: np.ndarray) -> bytes:
-    """A sketch of two to four flags for each shingle; its halves, one flipped by the other, are the next smaller sketch."""
-    flags = 1 << (2 * len(mixed) - 1).bit_length()
+    """A sketch of one to two flags for each shingle; its halves, one flipped by the other, are the next smaller sketch."""
+    flags = 1 << (len(mixed) - 1).bit_length()
     odd = np.bincount((mixed & np.uint64(flags - 1)).astype(np.int64), minlength=flags) & 1
     return np.packbits(odd.astype(np.uint8)).tobytes()
 
@@ -116,6 +119,7 @@ def _describe(order: _Order, data: np.ndarray, bounds: np.ndarray) -> list[pa.Ar
     keys = mix(total[ends] - total[ends - sizes] + sizes.astype(np.uint64))
     flags = np.bincount(text * SKETCH_BITS + (mixed & np.uint64(SKETCH_BITS - 1)).astype(np.int64), minlength=len(sets) * SKETCH_BITS) & 1
     sketches = np.packbits(flags.astype(np.uint8).reshape(len(sets), SKETCH_BITS), axis=1)
+    sketches[sizes > SKETCHED] = 0
     listed = np.zeros(len(sets), bool)
     listed[np.unique(keys, return_index=True)[1]] = True
     parts = [_entries(s) if new else s[:0] for s, new in zip(sets, listed.tolist(), strict=True)]
@@ -168,7 +172,7 @@ def _may_link(sketch: np.ndarray, size: np.ndarray, rows: np.ndarray, others: np
         differ = np.zeros(fits.shape, np.int64)
         for k in range(sketch.shape[1]):
             differ += np.bitwise_count(sketch[rows, k][:, None] ^ sketch[others, k][None, :])
-        fits &= 7 * differ <= a + b
+        fits &= (7 * differ <= a + b) | (np.maximum(a, b) > SKETCHED)
     return fits
 
 
@@ -189,6 +193,7 @@ def _in_short_lists(token: np.ndarray, size: np.ndarray, sketch: np.ndarray, lab
             fits &= label[a] != label[b]
         a, b = a[fits], b[fits]
         near = 7 * np.bitwise_count(sketch[a] ^ sketch[b]).sum(axis=1, dtype=np.int64) <= size[a] + size[b]
+        near |= np.maximum(size[a], size[b]) > SKETCHED
         pairs.append(np.stack([b[near], a[near]]))
     found = np.concatenate(pairs, axis=1) if pairs else np.zeros((2, 0), np.int64)
     if label is None:
