@@ -50,3 +50,10 @@ def test_too_many_models_for_the_rows_is_an_error(spark, data_root):
     few = load_examples(raw, test_size=37)
     with pytest.raises(RuntimeError):
         ex_plans.train(few, [ex_plans.TrainingSetting(5, SMALL_TREE)])
+
+
+def test_a_bagged_ensemble_is_the_same_alone_and_beside_others(examples):
+    bagged = ex_plans.TrainingSetting(3, SMALL_TREE, "bagged", 0.25)
+    alone = ex_plans.train(examples, [bagged]).members(0)
+    beside = ex_plans.train(examples, [ex_plans.TrainingSetting(4, SMALL_TREE), bagged]).members(1)
+    assert [(m, t.nodes()) for m, t in alone] == [(m, t.nodes()) for m, t in beside]

@@ -1,9 +1,8 @@
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
-from treevote.operators.training import grow_trees
+from treevote.operators.training import grow_trees, split_edges, with_bins
 from treevote.schema import TreeParams
 
 TOL = 1e-12
@@ -89,11 +88,16 @@ def made_up_rows(n, seed, features=3, copies=False):
     return rows
 
 
-def fit(spark, rows, params, bins=None, parts=4):
+def grow(df, params, max_bins=128):
+    edges = split_edges(df, max_bins)
+    return grow_trees(with_bins(df, edges), params, edges)
+
+
+def fit(spark, rows, params, bins=128, parts=4):
     df = spark.createDataFrame(
         [(0, w, y, x) for x, y, w in rows], "tree_key int, copies int, label int, features array<double>"
     ).repartition(parts)
-    return grow_trees(df, {0: params}, bins_per_unit=bins)[0]
+    return grow(df, {0: params}, bins)[0]
 
 
 @pytest.mark.parametrize("params,copies", [(TreeParams(3, 6, 2), False), (TreeParams(5, 100, 3), True), (TreeParams(1, 100, 1), False)])
@@ -159,12 +163,43 @@ def test_many_trees_grow_independently(spark):
         "tree_key int, copies int, label int, features array<double>",
     )
     p1, p2 = TreeParams(3, 5, 2), TreeParams(2, 100, 4)
-    both = grow_trees(df, {1: p1, 2: p2}, bins_per_unit=None)
+    both = grow(df, {1: p1, 2: p2})
     assert both[1].nodes() == brute_force_tree(rows_a, p1)
     assert both[2].nodes() == brute_force_tree(rows_b, p2)
-    assert F is not None
 
 
 def test_splits_on_a_feature_beyond_the_256th(spark):
     rows = [([0.0] * 280 + [float(i % 2)] + [0.0] * 19, i % 2, 1) for i in range(40)]
     assert fit(spark, rows, TreeParams(max_depth=2, max_nodes=4, node_size=1), bins=32).nodes()[0][0] == 280
+
+
+def test_scale_of_a_feature_does_not_matter(spark):
+    rng = random.Random(3)
+    rows = []
+    for _ in range(600):
+        x = [rng.random() * 10, rng.gauss(0, 1)]
+        rows.append((x, int(x[0] > 4) ^ int(rng.random() < 0.1), 1))
+    small = [([x[0] * 0.001, x[1]], y, w) for x, y, w in rows]
+    params = TreeParams(5, 20, 3)
+    wide, narrow = (fit(spark, r, params, bins=32).nodes() for r in (rows, small))
+    assert len(wide) > 3
+    assert [_route(wide, r[0]) for r in rows] == [_route(narrow, r[0]) for r in small]
+
+
+def test_separates_a_narrow_feature(spark):
+    rows = [([i / 100_000], int(i >= 600), 1) for i in range(1000)]
+    nodes = fit(spark, rows, TreeParams(1, 2, 1), bins=1000).nodes()
+    assert nodes[0][0] == 0 and nodes[0][1] == pytest.approx(0.005995)
+
+
+def test_a_heavy_value_has_an_edge_on_either_side(spark):
+    rows = [([-1.0], 1, 1)] * 2 + [([0.0], 0, 1)] * 900 + [([1.0 + i], 1, 1) for i in range(300)]
+    df = spark.createDataFrame([(x, y) for x, y, _ in rows], "features array<double>, label int")
+    edges = split_edges(df, max_bins=8)[0]
+    assert edges[:2] == [-0.5, 0.5] and len(edges) <= 16
+
+
+@pytest.mark.parametrize("value", [None, float("nan")])
+def test_missing_features_fail_clearly(spark, value):
+    with pytest.raises(ValueError, match="null or NaN"):
+        fit(spark, [([1.0, 2.0], 1, 1), ([value, 2.0], 0, 1)], TreeParams())

@@ -1,35 +1,35 @@
 """Distributed growth of many Gini trees at once.
 
 Every tree of every ensemble being trained is grown together, level by level.
-One round is one Spark job over the (persisted) training rows:
+Features are binned once, before rows are dealt to trees. Each level is one
+Spark job over the training rows that are still in an open node:
 
-1. route each row through its tree as grown so far (a JVM-side loop over the
-   node array) and keep the rows that sit in a node still open for splitting;
-2. explode the 28 features and aggregate label counts per
-   (tree, node, feature, value bin), with map-side partial aggregation, so the
-   shuffle is bounded by the histogram, not by the data;
+1. move each row one step down its tree, below the splits of the last level,
+   and drop rows that left the open nodes;
+2. aggregate label counts per (tree, node, feature, bin), with map-side partial
+   aggregation, so the shuffle is bounded by the histogram, not by the data;
 3. turn each histogram into running sums over bins (a window per tree, node
    and feature, whose size is bounded by the bin count) and score every
    boundary between adjacent non-empty bins;
 4. keep the best boundary per node.
 
 Only the best split per open node (bounded by trees x leaf cap) reaches the
-driver, which appends children and decides the next round's open nodes.
+driver, which appends children and decides the next level's open nodes.
 Rows never move to "their" tree's task, so a member that holds a third of
 all rows costs the same as any other.
 
-Split rule. Candidates lie between adjacent non-empty value bins of a node;
-the threshold is the midpoint of the largest training value of the lower bin
-and the smallest training value of the upper bin, and ``x <= threshold`` goes
-left. With
-``bins_per_unit=None`` every distinct value is its own bin (exact CART). A
-split maximises ``(pL^2 + qL^2) / nL + (pR^2 + qR^2) / nR`` (p positives, q
-negatives, counts include copies), which minimises weighted Gini; ties go to
-the lowest feature, then the lowest threshold. A node splits only when both
-children have at least ``node_size`` rows and the weighted Gini strictly
-drops.
-
-Growth order. Depth-wise: all open nodes of a level are scored in one round.
+Split rule. Candidate thresholds are the split edges of a feature: midpoints
+between neighbouring values at its quantiles (see :func:`split_edges`). They
+come from the train rows before any sampling, so a tree depends on its own rows
+and on the train set, never on what else is trained with it. ``x <= threshold``
+goes left. Where a node has no row between two edges, the threshold is their
+midpoint. A split maximises ``(pL^2 + qL^2) / nL + (pR^2 + qR^2) / nR`` (p
+positives, q negatives, counts include copies), which minimises weighted Gini;
+ties go to the lowest feature, then the lowest threshold. A node splits only
+when both children have at least ``node_size`` rows and the weighted Gini
+strictly drops.
+
+Growth order. Depth-wise: all open nodes of a level are scored in one job.
 When a tree's leaf cap ``max_nodes`` would be exceeded, the level's candidate
 splits are taken in decreasing order of Gini decrease (ties to the lower node
 index) until the cap is reached. Children are numbered in parent order, left
@@ -39,42 +39,26 @@ before right. ``max_depth`` counts edges.
 from __future__ import annotations
 
 import logging
+import math
 import time
 from dataclasses import dataclass, field
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from treevote.functions.trees import route, value_bin
 from treevote.schema import NODES_TYPE, TreeParams
 from treevote.session import work_dir
 
 log = logging.getLogger(__name__)
 
-DEFAULT_BINS_PER_UNIT = 32
+# Quantiles per feature that split edges are taken from.
+DEFAULT_MAX_BINS = 128
+# Rows (expected number) whose values settle the split edges.
+EDGE_SAMPLE_ROWS = 100_000
 _REL_TOL = 1e-12
 
-_ROUTE_NODE = T.StructType(
-    [
-        T.StructField("feature", T.IntegerType()),
-        T.StructField("threshold", T.DoubleType()),
-        T.StructField("left", T.IntegerType()),
-        T.StructField("right", T.IntegerType()),
-    ]
-)
-_ROUTE_SCHEMA = T.StructType(
-    [T.StructField("_key", T.IntegerType()), T.StructField("_nodes", T.ArrayType(_ROUTE_NODE))]
-)
-_OPEN_SCHEMA = T.StructType(
-    [
-        T.StructField("_kn", T.LongType()),
-        T.StructField("_n", T.LongType()),
-        T.StructField("_npos", T.LongType()),
-        T.StructField("_ns", T.LongType()),
-    ]
-)
-
 
 @dataclass
 class GrownTree:
@@ -156,7 +140,7 @@ class GrownTree:
             ri = self._add_leaf(n - nl, npos - pl, d + 1)
             self.feature[node] = int(feat)
             self.threshold[node] = float(thr)
-            self.split_bin[node] = float(b)
+            self.split_bin[node] = int(b)
             self.left[node] = li
             self.right[node] = ri
             children += [li, ri]
@@ -175,305 +159,191 @@ class GrownTree:
 # Levels between reliable checkpoints of the shrinking row set.
 CHECKPOINT_EVERY = 8
 
-# Open nodes are addressed by one long: tree key * NODE_SPAN + node index.
-NODE_SPAN = 1 << 20
+# Histogram keys are two longs: tree and node, feature and bin.
+_LOW = 1 << 32
 
+_LEVEL_SCHEMA = """_t int, _nodes array<struct<feature:int, bin:int, left:int, right:int>>,
+    _open array<boolean>, _counts array<bigint>, _positives array<bigint>, _ns bigint"""
 
-def _best_splits(
+
+def split_edges(
     rows: DataFrame,
-    bin_bounds: DataFrame,
-    trees: dict[int, GrownTree],
-    level: int,
-) -> dict[int, dict[int, tuple]]:
-    spark = rows.sparkSession
-    open_trees = {k: t for k, t in trees.items() if t.open_nodes}
-    opened = spark.createDataFrame(
-        [
-            (k * NODE_SPAN + node, t.n[node], t.n_pos[node], t.params.node_size)
-            for k, t in open_trees.items()
-            for node in t.open_nodes
-        ],
-        _OPEN_SCHEMA,
-        verifySchema=False,
+    max_bins: int = DEFAULT_MAX_BINS,
+    features: str = "features",
+    sample_rows: int = EDGE_SAMPLE_ROWS,
+) -> list[list[float]]:
+    """Candidate thresholds of every feature, in ascending order.
+
+    A feature with at most ``max_bins`` distinct values gets an edge between
+    any two neighbours. Others get one at each of ``max_bins`` quantiles, and one
+    on either side of any value that fills a whole bin. Only the order of the
+    values counts, so the scale of a feature does not matter. Quantiles are those
+    of about ``sample_rows`` rows, chosen by a hash of ``row_id`` (without that
+    column, of the features), and so the same on every run and partitioning.
+
+    Raises ``ValueError`` when a feature is null or NaN or rows differ in length.
+    """
+    x = F.col(features)
+    bad = x.isNull() | F.exists(x, lambda v: v.isNull() | F.isnan(v))
+    facts = rows.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(bad).alias("bad"),
+        F.min(F.size(x)).alias("shortest"),
+        F.max(F.size(x)).alias("longest"),
+    ).first()
+    if facts["bad"]:
+        raise ValueError(f"{facts['bad']} training rows have a null or NaN feature")
+    if facts["n"] == 0:
+        return []
+    if facts["shortest"] != facts["longest"]:
+        raise ValueError(f"training rows have between {facts['shortest']} and {facts['longest']} features")
+    share = math.ceil(min(1.0, sample_rows / facts["n"]) * _LOW)
+    chosen = F.pmod(F.xxhash64("row_id" if "row_id" in rows.columns else features), F.lit(_LOW)) < share
+    values = rows.where(chosen).select(F.posexplode(features).alias("j", "x")).groupBy("j", "x").count()
+    whole = Window.partitionBy("j")
+    ordered = whole.orderBy("x")
+    ranked = values.select(
+        "j",
+        "x",
+        "count",
+        F.lead("x").over(ordered).alias("next"),
+        F.lead("count").over(ordered).alias("next_count"),
+        F.sum("count").over(ordered).alias("upto"),
+        F.sum("count").over(whole).alias("n"),
+        F.count(F.lit(1)).over(whole).alias("distinct"),
     )
-    if level == 0:
-        at = rows.withColumn("_kn", F.col("_key").cast("long") * NODE_SPAN)
-    else:
-        routing = spark.createDataFrame(
-            [(k, t.route_nodes()) for k, t in open_trees.items()], _ROUTE_SCHEMA, verifySchema=False
-        )
-        # Training rows are routed by their bins: bin <= split bin is the same
-        # side as value <= threshold for every row the split was chosen on.
-        at = rows.join(F.broadcast(routing), "_key").withColumn(
-            "_kn", F.col("_key").cast("long") * NODE_SPAN + route(F.col("_nodes"), F.col("_b"), level)
-        )
-    hit = at.join(F.broadcast(opened.select("_kn")), "_kn")
-    hist = (
-        hit.select("_kn", "_w", "_y", F.posexplode("_b").alias("_j", "_bin"))
-        .groupBy("_kn", "_j", "_bin")
-        .agg(F.sum("_w").alias("_cnt"), F.sum(F.col("_w") * F.col("_y")).alias("_pos"))
+    at_quantile = F.floor(F.col("upto") * max_bins / F.col("n")) > F.floor(
+        (F.col("upto") - F.col("count")) * max_bins / F.col("n")
     )
-    w = Window.partitionBy("_kn", "_j").orderBy("_bin")
-    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cand = (
-        hist.select(
-            "_kn",
-            "_j",
-            "_bin",
-            F.sum("_cnt").over(running).alias("_cl"),
-            F.sum("_pos").over(running).alias("_pl"),
-            F.lead("_bin").over(w).alias("_next"),
-        )
-        .join(F.broadcast(opened), "_kn")
-        .where(
-            F.col("_next").isNotNull()
-            & (F.col("_cl") >= F.col("_ns"))
-            & (F.col("_n") - F.col("_cl") >= F.col("_ns"))
-        )
+    before_heavy = F.col("next_count") * max_bins >= F.col("n")
+    middle = (F.col("x") + F.col("next")) / 2.0
+    found = ranked.where(
+        F.col("next").isNotNull() & ((F.col("distinct") <= max_bins) | at_quantile | before_heavy)
+    ).select("j", F.when(middle < F.col("next"), middle).otherwise(F.col("x")).alias("edge"))
+    edges: list[list[float]] = [[] for _ in range(facts["longest"])]
+    for r in found.collect():
+        edges[r["j"]].append(r["edge"])
+    return [sorted(e) for e in edges]
+
+
+def with_bins(rows: DataFrame, edges: list[list[float]], features: str = "features") -> DataFrame:
+    """Replaces the features by ``bins``: for each, how many of its edges lie below the value."""
+    used = [j for j, e in enumerate(edges) if e]
+    kept = [c for c in rows.columns if c != features]
+    if not used:
+        return rows.select(*kept, F.array(*[F.lit(0).cast("smallint") for _ in edges]).alias("bins"))
+    # The bucketizer puts a value equal to an edge above it, so edges move up by one step.
+    splits = [[-math.inf, *(math.nextafter(e, math.inf) for e in edges[j]), math.inf] for j in used]
+    bucketizer = Bucketizer(
+        splitsArray=splits, inputCols=[f"_x{j}" for j in used], outputCols=[f"_b{j}" for j in used]
     )
-    return _pick_best(cand, bin_bounds, lambda kn: divmod(kn, NODE_SPAN))
-
+    columns = rows.select(*kept, *[F.col(features)[j].alias(f"_x{j}") for j in used])
+    bins = [F.col(f"_b{j}") if e else F.lit(0) for j, e in enumerate(edges)]
+    return bucketizer.transform(columns).select(*kept, F.array(*[b.cast("smallint") for b in bins]).alias("bins"))
 
-# Packed histogram keys: tree index (20 bits) | node (12) | feature (15) | bin (16).
-_BIN_BITS, _FEATURE_BITS, _NODE_BITS, _TREE_BITS = 16, 15, 12, 20
-_BIN_OFFSET = 1 << (_BIN_BITS - 1)
 
-
-def _packable(num_trees: int, params: dict[int, TreeParams], bins_per_unit: int | None) -> bool:
-    max_nodes = max(2 * p.max_nodes - 1 for p in params.values()) if params else 1
-    return (
-        bins_per_unit is not None
-        and num_trees < (1 << _TREE_BITS)
-        and max_nodes < (1 << _NODE_BITS)
+def _level_table(spark: SparkSession, trees: dict[int, GrownTree]) -> DataFrame:
+    """One row per tree with open nodes: where rows go next, which nodes are open, and their counts."""
+    table = []
+    for k, t in trees.items():
+        if t.open_nodes:
+            is_open = [False] * len(t.n)
+            for i in t.open_nodes:
+                is_open[i] = True
+            table.append((k, t.route_nodes(), is_open, t.n, t.n_pos, t.params.node_size))
+    return spark.createDataFrame(table, _LEVEL_SCHEMA, verifySchema=False)
+
+
+def _step_down(rows: DataFrame, level: DataFrame) -> DataFrame:
+    """Rows one step further down their tree, as far as they reach an open node."""
+    here = F.col("_nodes")[F.col("_node")]
+    step = (
+        F.when(here.getField("left") < 0, F.col("_node"))
+        .when(F.col("_b")[here.getField("feature")] <= here.getField("bin"), here.getField("left"))
+        .otherwise(here.getField("right"))
     )
+    at = rows.join(F.broadcast(level), "_t").withColumn("_node", step)
+    return at.where(F.col("_open")[F.col("_node")]).select("_t", "_node", "_w", "_y", "_b")
 
 
-_LEVEL_SCHEMA = T.StructType(
-    [
-        T.StructField("_t", T.IntegerType()),
-        T.StructField("_steps", T.IntegerType()),
-        T.StructField("_nodes", T.ArrayType(_ROUTE_NODE)),
-        T.StructField("_open", T.ArrayType(T.BooleanType())),
-        T.StructField("_nn", T.ArrayType(T.LongType())),
-        T.StructField("_np", T.ArrayType(T.LongType())),
-        T.StructField("_ns", T.LongType()),
-    ]
-)
-
-
-class _PackedLevel:
-    """Column expressions of one packed level, built once and reused by every level."""
-
-    def __init__(self):
-        here = F.col("_nodes")[F.col("_node")]
-        self.step = (
-            F.when(here.getField("left") < 0, F.col("_node"))
-            .when(F.col("_b")[here.getField("feature")] <= here.getField("threshold"), here.getField("left"))
-            .otherwise(here.getField("right"))
-        )
-        shift = _FEATURE_BITS + _BIN_BITS
-        self.shift = shift
-        self.packed = (
-            F.shiftleft(F.col("_t").cast("long") * (1 << _NODE_BITS) + F.col("_node"), shift)
-            + F.shiftleft(F.col("_j").cast("long"), _BIN_BITS)
-            + (F.col("_bin").cast("long") + _BIN_OFFSET)
-        )
-        self.window = Window.partitionBy(F.shiftright(F.col("_p"), _BIN_BITS)).orderBy("_p")
-        self.running = self.window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        low_bits = F.lit((1 << _BIN_BITS) - 1)
-        self.unpacked = [
-            F.shiftright(F.col("_p"), shift).alias("_kn"),
-            F.shiftright(F.col("_p"), _BIN_BITS).bitwiseAND(F.lit((1 << _FEATURE_BITS) - 1)).cast("int").alias("_j"),
-            (F.col("_p").bitwiseAND(low_bits) - _BIN_OFFSET).cast("double").alias("_bin"),
-            (F.col("_np").bitwiseAND(low_bits) - _BIN_OFFSET).cast("double").alias("_next"),
-        ]
-
-
-def _best_splits_packed(
-    rows: DataFrame,
-    bin_bounds,
-    trees: dict[int, GrownTree],
-    index: dict[int, int],
-    level: int,
-    exprs: _PackedLevel,
+def _best_splits(
+    rows: DataFrame, level: DataFrame, edges: list[list[float]]
 ) -> dict[int, dict[int, tuple]]:
-    """One level with every (tree, node, feature, bin) packed into one long key.
-
-    A single small table per level (one row per tree with open nodes) carries
-    the routing nodes, which nodes are open and their counts; it is the only
-    broadcast of the level.
-    """
-    spark = rows.sparkSession
-    key_of = {i: k for k, i in index.items()}
-    table = []
-    for k, t in trees.items():
-        if not t.open_nodes:
-            continue
-        is_open = [False] * len(t.n)
-        for i in t.open_nodes:
-            is_open[i] = True
-        table.append((index[k], level, t.route_nodes(), is_open, t.n, t.n_pos, t.params.node_size))
-    level_df = spark.createDataFrame(table, _LEVEL_SCHEMA, verifySchema=False)
-    # Rows arrive at the node they reached last level; one step moves them
-    # below the splits just made, and rows that left the open nodes drop out.
-    at = rows.join(F.broadcast(level_df), "_t").withColumn("_node", exprs.step)
-    kept = at.where(F.col("_open")[F.col("_node")]).select(
-        "_t",
-        "_node",
-        "_w",
-        "_y",
-        "_b",
-        F.col("_nn")[F.col("_node")].alias("_n"),
-        F.col("_np")[F.col("_node")].alias("_npos"),
-        "_ns",
-    ).persist()
-    hit = kept.select("_t", "_node", "_w", "_y", "_n", "_npos", "_ns", F.posexplode("_b").alias("_j", "_bin"))
-    hist = (
-        hit.select(exprs.packed.alias("_p"), "_w", "_y", "_n", "_npos", "_ns")
-        .groupBy("_p")
-        .agg(
-            F.sum("_w").alias("_cnt"),
-            F.sum(F.col("_w") * F.col("_y")).alias("_pos"),
-            F.first("_n").alias("_n"),
-            F.first("_npos").alias("_npos"),
-            F.first("_ns").alias("_ns"),
+    """Best candidate split per tree and open node, collected to the driver."""
+    histogram = (
+        rows.select(
+            (F.col("_t").cast("long") * _LOW + F.col("_node")).alias("_tn"), "_w", "_y", F.posexplode("_b").alias("_j", "_bin")
         )
+        .groupBy("_tn", (F.col("_j").cast("long") * _LOW + F.col("_bin")).alias("_jb"))
+        .agg(F.sum("_w").alias("_cnt"), F.sum(F.col("_w") * F.col("_y")).alias("_pos"))
+        .select("_tn", F.shiftright("_jb", 32).cast("int").alias("_j"), F.col("_jb").bitwiseAND(F.lit(_LOW - 1)).cast("int").alias("_bin"), "_cnt", "_pos")
     )
-    cand = (
-        hist.select(
-            "_p",
-            "_n",
-            "_npos",
-            "_ns",
-            F.sum("_cnt").over(exprs.running).alias("_cl"),
-            F.sum("_pos").over(exprs.running).alias("_pl"),
-            F.lead("_p").over(exprs.window).alias("_np"),
-        )
-        .where(
-            F.col("_np").isNotNull()
-            & (F.col("_cl") >= F.col("_ns"))
-            & (F.col("_n") - F.col("_cl") >= F.col("_ns"))
-        )
-        .select(*exprs.unpacked, "_cl", "_pl", "_n", "_npos")
+    ordered = Window.partitionBy("_tn", "_j").orderBy("_bin")
+    running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    counts = level.select(
+        (F.col("_t").cast("long") * _LOW).alias("_base"), "_ns", F.posexplode(F.arrays_zip("_open", "_counts", "_positives")).alias("_i", "_c")
+    ).where("_c._open").select(
+        (F.col("_base") + F.col("_i")).alias("_tn"), "_ns", F.col("_c._counts").alias("_n"), F.col("_c._positives").alias("_npos")
     )
-    best = _pick_best(cand, bin_bounds, lambda kn: (key_of[kn >> _NODE_BITS], kn & ((1 << _NODE_BITS) - 1)))
-    return best, kept.select("_t", "_node", "_w", "_y", "_b"), kept
-
-
-def _pick_best(cand: DataFrame, bin_bounds, split_key) -> dict[int, dict[int, tuple]]:
-    """Best candidate per open node, with its threshold, collected to the driver.
-
-    ``bin_bounds`` is either the (feature, bin) -> (lo, hi) table as a
-    DataFrame, joined in Spark, or the same table already on the driver.
-    """
-    cl = F.col("_cl").cast("double")
-    pl = F.col("_pl").cast("double")
-    cr = (F.col("_n") - F.col("_cl")).cast("double")
-    pr = (F.col("_npos") - F.col("_pl")).cast("double")
-    score = (pl * pl + (cl - pl) * (cl - pl)) / cl + (pr * pr + (cr - pr) * (cr - pr)) / cr
-    best = (
-        cand.select("_kn", "_j", "_bin", "_next", "_cl", "_pl", score.alias("_s"))
-        .groupBy("_kn")
-        .agg(
-            F.max(
-                F.struct(
-                    F.col("_s"),
-                    (-F.col("_j")).alias("_nj"),
-                    (-F.col("_bin")).alias("_nb"),
-                    F.col("_j"),
-                    F.col("_bin"),
-                    F.col("_next"),
-                    F.col("_cl"),
-                    F.col("_pl"),
-                )
-            ).alias("_c")
+    candidates = (
+        histogram.select(
+            "_tn",
+            "_j",
+            "_bin",
+            F.sum("_cnt").over(running).alias("_cl"),
+            F.sum("_pos").over(running).alias("_pl"),
+            F.lead("_bin").over(ordered).alias("_next"),
         )
-        .select("_kn", "_c._s", "_c._j", "_c._bin", "_c._next", "_c._cl", "_c._pl")
+        .where(F.col("_next").isNotNull())
+        .join(F.broadcast(counts), "_tn")
+        .where((F.col("_cl") >= F.col("_ns")) & (F.col("_n") - F.col("_cl") >= F.col("_ns")))
     )
-    # The threshold sits between the largest training value of the split bin
-    # and the smallest of the node's next non-empty bin.
+    cl, pl = F.col("_cl").cast("double"), F.col("_pl").cast("double")
+    cr, pr = F.col("_n") - cl, F.col("_npos") - pl
+    score = (pl * pl + (cl - pl) * (cl - pl)) / cl + (pr * pr + (cr - pr) * (cr - pr)) / cr
+    rank = F.struct(score.alias("s"), (-F.col("_j")).alias("nj"), (-F.col("_bin")).alias("nb"))
+    best = candidates.groupBy("_tn").agg(F.max(F.struct(rank.alias("r"), "_next", "_cl", "_pl")).alias("c"))
     out: dict[int, dict[int, tuple]] = {}
-    if isinstance(bin_bounds, dict):
-        for r in best.collect():
-            hi = bin_bounds[(r["_j"], r["_bin"])][1]
-            lo = bin_bounds[(r["_j"], r["_next"])][0]
-            mid = (hi + lo) / 2.0
-            k, node = split_key(r["_kn"])
-            out.setdefault(k, {})[node] = (r["_s"], r["_j"], mid if mid < lo else hi, r["_cl"], r["_pl"], r["_bin"])
-        return out
-    lower = bin_bounds.select(F.col("_j"), F.col("_bin"), F.col("_hi"))
-    upper = bin_bounds.select(F.col("_j"), F.col("_bin").alias("_next"), F.col("_lo"))
-    located = F.broadcast(best).join(lower, ["_j", "_bin"]).join(upper, ["_j", "_next"])
-    mid = (F.col("_hi") + F.col("_lo")) / 2.0
-    thr = F.when(mid < F.col("_lo"), mid).otherwise(F.col("_hi"))
-    for r in located.select("_kn", "_s", "_j", "_bin", thr.alias("_t"), "_cl", "_pl").collect():
-        k, node = split_key(r["_kn"])
-        out.setdefault(k, {})[node] = (r["_s"], r["_j"], r["_t"], r["_cl"], r["_pl"], r["_bin"])
+    for r in best.select("_tn", "c.r.*", "c._next", "c._cl", "c._pl").collect():
+        key, node = divmod(r["_tn"], _LOW)
+        feature, split_bin = -r["nj"], -r["nb"]
+        # No row of the node lies between the two edges.
+        low, high = edges[feature][split_bin], edges[feature][r["_next"] - 1]
+        threshold = low if low == high else min(max((low + high) / 2.0, low), high)
+        out.setdefault(key, {})[node] = (r["s"], feature, threshold, r["_cl"], r["_pl"], split_bin)
     return out
 
 
 def grow_trees(
     rows: DataFrame,
     params: dict[int, TreeParams],
+    edges: list[list[float]],
     key: str = "tree_key",
     weight: str = "copies",
     label: str = "label",
-    features: str = "features",
-    bins_per_unit: int | None = DEFAULT_BINS_PER_UNIT,
+    bins: str = "bins",
 ) -> dict[int, GrownTree]:
     """Grow one tree per distinct ``key`` with the limits in ``params[key]``.
 
     ``rows`` holds one row per training example and tree, with its copy count
-    as ``weight``. Keys that receive no rows produce no tree. Feature values
-    are binned once; the training rows are cached as (key, copies, label,
-    bins) and every round reads that cache.
+    as ``weight`` and its ``bins`` from :func:`with_bins` over the same ``edges``.
+    Keys that receive no rows produce no tree.
     """
-    def bin_of(v):
-        b = value_bin(v, bins_per_unit)
-        if bins_per_unit is None:
-            return b
-        return F.greatest(F.least(b, F.lit(float(_BIN_OFFSET - 1))), F.lit(float(-_BIN_OFFSET)))
-
-    binned = rows.select(
-        F.col(key).cast("int").alias("_key"),
+    spark = rows.sparkSession
+    work_dir(spark)  # the level loop writes checkpoints
+    current = rows.select(
+        F.col(key).cast("int").alias("_t"),
+        F.lit(0).alias("_node"),
         F.col(weight).cast("long").alias("_w"),
         F.col(label).cast("long").alias("_y"),
-        F.col(features).alias("_x"),
-    ).withColumn("_b", F.transform(F.col("_x"), bin_of))
-    roots = binned.groupBy("_key").agg(F.sum("_w").alias("n"), F.sum(F.col("_w") * F.col("_y")).alias("p")).collect()
+        F.col(bins).alias("_b"),
+    )
+    roots = current.groupBy("_t").agg(F.sum("_w").alias("n"), F.sum(F.col("_w") * F.col("_y")).alias("p")).collect()
     trees: dict[int, GrownTree] = {}
     for r in roots:
-        k = r["_key"]
-        if k not in params:
-            raise KeyError(f"no tree settings for key {k}")
-        trees[k] = GrownTree.root(params[k], r["n"], r["p"])
-    index = {k: i for i, k in enumerate(sorted(trees))}
-    packed = _packable(len(trees), params, bins_per_unit)
-    spark = rows.sparkSession
-    if packed:
-        dense = spark.createDataFrame(list(index.items()), "_key int, _t int")
-        base = binned.join(F.broadcast(dense), "_key").select(
-            "_t", "_w", "_y", F.transform("_b", lambda b: b.cast("int")).alias("_b")
-        )
-    else:
-        base = binned.select("_key", "_w", "_y", "_b")
-    base = base.persist()
-    # Smallest and largest training value of every (feature, bin): bounded by
-    # the feature count times the number of bins, independent of the row count.
-    bin_bounds = (
-        binned.select(F.posexplode(F.arrays_zip(F.col("_b").alias("b"), F.col("_x").alias("x"))).alias("_j", "_p"))
-        .groupBy("_j", F.col("_p.b").alias("_bin"))
-        .agg(F.min("_p.x").alias("_lo"), F.max("_p.x").alias("_hi"))
-        .persist()
-    )
-    bounds = bin_bounds
-    if bins_per_unit is not None:
-        # Binned bounds are few (features x bins, whatever the row count) and
-        # are looked up for every split, so they are kept on the driver.
-        bounds = {(r["_j"], r["_bin"]): (r["_lo"], r["_hi"]) for r in bin_bounds.collect()}
-    work_dir(spark)  # the level loop writes checkpoints
-    exprs = _PackedLevel() if packed else None
-    current = base.withColumn("_node", F.lit(0)) if packed else None
+        if r["_t"] not in params:
+            raise KeyError(f"no tree settings for key {r['_t']}")
+        trees[r["_t"]] = GrownTree.root(params[r["_t"]], r["n"], r["p"])
     held: list[DataFrame] = []
     # Each level's shuffles are bounded by the histogram size, so adaptive
     # re-planning buys nothing there and its per-stage planning dominates
@@ -481,33 +351,29 @@ def grow_trees(
     adaptive = spark.conf.get("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
-        level = 0
+        depth = 0
         while any(t.open_nodes for t in trees.values()):
             start = time.perf_counter()
             open_count = sum(len(t.open_nodes) for t in trees.values())
-            if packed:
-                best, current, cached = _best_splits_packed(current, bounds, trees, index, level, exprs)
-                held.append(cached)
-                if len(held) > 2:
-                    held.pop(0).unpersist()
-                if level % CHECKPOINT_EVERY == CHECKPOINT_EVERY - 1:
-                    # Cut the lineage of the shrinking row set now and then.
-                    current = current.checkpoint(eager=True)
-            else:
-                best = _best_splits(base, bounds, trees, level)
+            level = _level_table(spark, trees)
+            current = _step_down(current, level).persist()
+            held.append(current)
+            best = _best_splits(current, level, edges)
+            while len(held) > 1:
+                held.pop(0).unpersist()
+            if depth % CHECKPOINT_EVERY == CHECKPOINT_EVERY - 1:
+                # Cut the lineage of the shrinking row set now and then.
+                current = current.checkpoint(eager=True)
             for k, t in trees.items():
                 if t.open_nodes:
                     t.apply(best.get(k, {}))
-            log.info("level %d: %d open nodes scored in %.2fs", level, open_count, time.perf_counter() - start)
-            level += 1
+            log.info("level %d: %d open nodes scored in %.2fs", depth, open_count, time.perf_counter() - start)
+            depth += 1
         return trees
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", adaptive)
         for df in held:
             df.unpersist()
-        base.unpersist()
-        if isinstance(bin_bounds, DataFrame):
-            bin_bounds.unpersist()
 
 
 MODEL_SCHEMA = T.StructType(

@@ -12,7 +12,7 @@ aggregation can share one trained ensemble and one scoring pass.
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from treevote.functions.aggregation import AGGREGATIONS, normalize_name
 from treevote.operators import metrics, sampling, scoring
-from treevote.operators.training import DEFAULT_BINS_PER_UNIT, GrownTree, grow_trees
+from treevote.operators.training import DEFAULT_MAX_BINS, GrownTree, grow_trees, split_edges, with_bins
 from treevote.schema import DEFAULT_SEED, DEFAULT_TREE, NODES_TYPE, TreeParams
 from treevote.sources.collisions import ExampleSet
 
@@ -145,12 +145,12 @@ class TrainedEnsembles:
 
 
 def assigned_rows(train: DataFrame, settings: Sequence[TrainingSetting]) -> DataFrame:
-    """Training rows of every setting: tree_key, copies, label, features.
+    """Training rows of every setting: tree_key, copies, label, bins.
 
     Settings that share an assignment (same B, sampling, fraction, seed) share
     one sampling pass; its rows are then fanned out to each setting's trees.
     """
-    base = train.select("row_id", "label", "features")
+    base = train.select("row_id", "label", "bins")
     by_assignment: dict[tuple, list[int]] = {}
     for i, s in enumerate(settings):
         by_assignment.setdefault(s.assignment, []).append(i)
@@ -159,8 +159,8 @@ def assigned_rows(train: DataFrame, settings: Sequence[TrainingSetting]) -> Data
         dealt = sampling.assign(base, b, samp, frac, seed)
         fan = F.explode(F.array(*[F.lit(e * KEY_STRIDE) for e in ens])).alias("_base")
         parts.append(
-            dealt.select("model_id", "copies", "label", "features", fan).select(
-                (F.col("_base") + F.col("model_id")).cast("int").alias("tree_key"), "copies", "label", "features"
+            dealt.select("model_id", "copies", "label", "bins", fan).select(
+                (F.col("_base") + F.col("model_id")).cast("int").alias("tree_key"), "copies", "label", "bins"
             )
         )
     out = parts[0]
@@ -172,7 +172,7 @@ def assigned_rows(train: DataFrame, settings: Sequence[TrainingSetting]) -> Data
 def train(
     examples: ExampleSet | DataFrame,
     settings: Sequence[TrainingSetting],
-    bins_per_unit: int | None = DEFAULT_BINS_PER_UNIT,
+    max_bins: int = DEFAULT_MAX_BINS,
 ) -> TrainedEnsembles:
     """Train every setting's ensemble in one distributed growth.
 
@@ -186,7 +186,12 @@ def train(
     params = {
         e * KEY_STRIDE + m: s.tree for e, s in enumerate(settings) for m in range(s.num_models)
     }
-    trees = grow_trees(assigned_rows(train_df, settings), params, bins_per_unit=bins_per_unit)
+    edges = split_edges(train_df, max_bins)
+    binned = with_bins(train_df.select("row_id", "label", "features"), edges).persist()
+    try:
+        trees = grow_trees(assigned_rows(binned, settings), params, edges)
+    finally:
+        binned.unpersist()
     for e, s in enumerate(settings):
         got = sum(1 for k in trees if k // KEY_STRIDE == e)
         if got < s.num_models:
@@ -270,7 +275,7 @@ def run_search(
     examples: ExampleSet,
     configs: Sequence[Config],
     shared: bool = True,
-    bins_per_unit: int | None = DEFAULT_BINS_PER_UNIT,
+    max_bins: int = DEFAULT_MAX_BINS,
 ) -> SearchRun:
     """Evaluate each config; results in input order, one row each.
 
@@ -294,7 +299,7 @@ def run_search(
     else:
         settings = [c.training for c in configs]
         ens_of = list(range(len(configs)))
-    trained = train(examples, settings, bins_per_unit)
+    trained = train(examples, settings, max_bins)
     probs = member_probabilities(examples.test(), trained).persist()
     try:
         items = [(i, ens_of[i], c.aggregation) for i, c in enumerate(configs)]
@@ -315,7 +320,7 @@ def shared_search(
     settings: Sequence[TrainingSetting],
     aggregations: Sequence[str],
     config_ids: Sequence[int] | None = None,
-    bins_per_unit: int | None = DEFAULT_BINS_PER_UNIT,
+    max_bins: int = DEFAULT_MAX_BINS,
 ) -> SearchRun:
     """Each training setting crossed with each aggregation, training each setting once."""
     settings = list(settings)
@@ -326,14 +331,14 @@ def shared_search(
         raise ValueError("no aggregations given")
     ids = list(config_ids) if config_ids is not None else [None] * len(settings)
     configs = [Config(s, a, cid) for s, cid in zip(settings, ids) for a in aggregations]
-    return run_search(examples, configs, shared=True, bins_per_unit=bins_per_unit)
+    return run_search(examples, configs, shared=True, max_bins=max_bins)
 
 
 def run_experiment(
-    examples: ExampleSet, config: Config = Config(), bins_per_unit: int | None = DEFAULT_BINS_PER_UNIT
+    examples: ExampleSet, config: Config = Config(), max_bins: int = DEFAULT_MAX_BINS
 ) -> DataFrame:
     """One config end to end, as one row with the train and test counts."""
-    run = run_search(examples, [config], shared=True, bins_per_unit=bins_per_unit)
+    run = run_search(examples, [config], shared=True, max_bins=max_bins)
     return run.results.select(
         "num_models", "max_depth", "max_nodes", "node_size", "sampling", "aggregation",
         F.lit(examples.train_count).cast("bigint").alias("train_count"), "test_count", "accuracy", "auc",
@@ -345,7 +350,7 @@ def prefix_search(
     sizes: Iterable[int],
     tree: TreeParams = DEFAULT_TREE,
     seed: int = DEFAULT_SEED,
-    bins_per_unit: int | None = DEFAULT_BINS_PER_UNIT,
+    max_bins: int = DEFAULT_MAX_BINS,
 ) -> DataFrame:
     """Train max(sizes) disjoint members once; evaluate the first k by vote per size.
 
@@ -358,14 +363,10 @@ def prefix_search(
     if ks[0] < 1:
         raise ValueError(f"ensemble sizes must be at least 1, got {ks[0]}")
     spark = examples.df.sparkSession
-    trained = train(examples, [TrainingSetting(ks[-1], tree, "disjoint", None, seed)], bins_per_unit)
+    trained = train(examples, [TrainingSetting(ks[-1], tree, "disjoint", None, seed)], max_bins)
     probs = member_probabilities(examples.test(), trained)
     kcol = F.explode(F.array(*[F.lit(k) for k in ks])).alias("k")
     sliced = probs.select("label", kcol, "probs").withColumn("probs", F.slice("probs", 1, F.col("k")))
     scored = scoring.aggregate_scores(sliced, "vote")
     groups = spark.createDataFrame([(k,) for k in ks], "k int")
     return metrics.evaluate(scored, by=["k"], groups=groups).orderBy("k")
-
-
-def with_config_id(c: Config, config_id: int) -> Config:
-    return replace(c, config_id=config_id)
