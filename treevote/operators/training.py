@@ -57,6 +57,7 @@ log = logging.getLogger(__name__)
 DEFAULT_MAX_BINS = 128
 # Rows (expected number) whose values settle the split edges.
 EDGE_SAMPLE_ROWS = 100_000
+_HASHES = 1 << 32
 _REL_TOL = 1e-12
 
 
@@ -159,11 +160,42 @@ class GrownTree:
 # Levels between reliable checkpoints of the shrinking row set.
 CHECKPOINT_EVERY = 8
 
-# Histogram keys are two longs: tree and node, feature and bin.
-_LOW = 1 << 32
-
-_LEVEL_SCHEMA = """_t int, _nodes array<struct<feature:int, bin:int, left:int, right:int>>,
-    _open array<boolean>, _counts array<bigint>, _positives array<bigint>, _ns bigint"""
+_LEVEL_SCHEMA = """tree int, nodes array<struct<feature:int, bin:int, left:int, right:int>>,
+    open array<boolean>, counts array<bigint>, positives array<bigint>, node_size bigint"""
+
+# One statement per level keeps the driver's share of a level small.
+_STEP_DOWN = """
+SELECT tree, node, copies, label, bins
+FROM (
+  SELECT /*+ BROADCAST(l) */ r.tree, r.copies, r.label, r.bins, l.open,
+    CASE WHEN l.nodes[r.node].left < 0 THEN r.node
+         WHEN r.bins[l.nodes[r.node].feature] <= l.nodes[r.node].bin THEN l.nodes[r.node].left
+         ELSE l.nodes[r.node].right END AS node
+  FROM {rows} r JOIN {level} l ON r.tree = l.tree)
+WHERE open[node]
+"""
+_BEST_SPLITS = """
+WITH histogram AS (
+  SELECT tree, node, feature, bin, sum(copies) AS n, sum(copies * label) AS pos
+  FROM (SELECT tree, node, copies, label, posexplode(bins) AS (feature, bin) FROM {rows})
+  GROUP BY tree, node, feature, bin
+), running AS (
+  SELECT tree, node, feature, bin,
+    sum(n) OVER (PARTITION BY tree, node, feature ORDER BY bin ROWS UNBOUNDED PRECEDING) AS n_left,
+    sum(pos) OVER (PARTITION BY tree, node, feature ORDER BY bin ROWS UNBOUNDED PRECEDING) AS pos_left,
+    lead(bin) OVER (PARTITION BY tree, node, feature ORDER BY bin) AS next_bin
+  FROM histogram
+), sides AS (
+  SELECT /*+ BROADCAST(l) */ r.*, double(n_left) AS nl, double(pos_left) AS pl,
+    double(l.counts[node] - n_left) AS nr, double(l.positives[node] - pos_left) AS pr
+  FROM running r JOIN {level} l ON r.tree = l.tree
+  WHERE next_bin IS NOT NULL AND n_left >= node_size AND l.counts[node] - n_left >= node_size
+), scored AS (
+  SELECT *, (pl * pl + (nl - pl) * (nl - pl)) / nl + (pr * pr + (nr - pr) * (nr - pr)) / nr AS score FROM sides
+)
+SELECT tree, node, max(struct(score, -feature AS low_feature, -bin AS low_bin, next_bin, n_left, pos_left)) AS best
+FROM scored GROUP BY tree, node
+"""
 
 
 def split_edges(
@@ -197,8 +229,8 @@ def split_edges(
         return []
     if facts["shortest"] != facts["longest"]:
         raise ValueError(f"training rows have between {facts['shortest']} and {facts['longest']} features")
-    share = math.ceil(min(1.0, sample_rows / facts["n"]) * _LOW)
-    chosen = F.pmod(F.xxhash64("row_id" if "row_id" in rows.columns else features), F.lit(_LOW)) < share
+    share = math.ceil(min(1.0, sample_rows / facts["n"]) * _HASHES)
+    chosen = F.pmod(F.xxhash64("row_id" if "row_id" in rows.columns else features), F.lit(_HASHES)) < share
     values = rows.where(chosen).select(F.posexplode(features).alias("j", "x")).groupBy("j", "x").count()
     whole = Window.partitionBy("j")
     ordered = whole.orderBy("x")
@@ -231,15 +263,15 @@ def with_bins(rows: DataFrame, edges: list[list[float]], features: str = "featur
     used = [j for j, e in enumerate(edges) if e]
     kept = [c for c in rows.columns if c != features]
     if not used:
-        return rows.select(*kept, F.array(*[F.lit(0).cast("smallint") for _ in edges]).alias("bins"))
+        return rows.select(*kept, F.expr(f"array_repeat(0S, {len(edges)})").alias("bins"))
     # The bucketizer puts a value equal to an edge above it, so edges move up by one step.
     splits = [[-math.inf, *(math.nextafter(e, math.inf) for e in edges[j]), math.inf] for j in used]
     bucketizer = Bucketizer(
         splitsArray=splits, inputCols=[f"_x{j}" for j in used], outputCols=[f"_b{j}" for j in used]
     )
-    columns = rows.select(*kept, *[F.col(features)[j].alias(f"_x{j}") for j in used])
-    bins = [F.col(f"_b{j}") if e else F.lit(0) for j, e in enumerate(edges)]
-    return bucketizer.transform(columns).select(*kept, F.array(*[b.cast("smallint") for b in bins]).alias("bins"))
+    columns = rows.select(*kept, features).selectExpr("*", *[f"`{features}`[{j}] AS _x{j}" for j in used])
+    bins = ", ".join(f"smallint(_b{j})" if e else "0S" for j, e in enumerate(edges))
+    return bucketizer.transform(columns).select(*kept, F.expr(f"array({bins})").alias("bins"))
 
 
 def _level_table(spark: SparkSession, trees: dict[int, GrownTree]) -> DataFrame:
@@ -254,63 +286,17 @@ def _level_table(spark: SparkSession, trees: dict[int, GrownTree]) -> DataFrame:
     return spark.createDataFrame(table, _LEVEL_SCHEMA, verifySchema=False)
 
 
-def _step_down(rows: DataFrame, level: DataFrame) -> DataFrame:
-    """Rows one step further down their tree, as far as they reach an open node."""
-    here = F.col("_nodes")[F.col("_node")]
-    step = (
-        F.when(here.getField("left") < 0, F.col("_node"))
-        .when(F.col("_b")[here.getField("feature")] <= here.getField("bin"), here.getField("left"))
-        .otherwise(here.getField("right"))
-    )
-    at = rows.join(F.broadcast(level), "_t").withColumn("_node", step)
-    return at.where(F.col("_open")[F.col("_node")]).select("_t", "_node", "_w", "_y", "_b")
-
-
-def _best_splits(
-    rows: DataFrame, level: DataFrame, edges: list[list[float]]
-) -> dict[int, dict[int, tuple]]:
+def _best_splits(rows: DataFrame, level: DataFrame, edges: list[list[float]]) -> dict[int, dict[int, tuple]]:
     """Best candidate split per tree and open node, collected to the driver."""
-    histogram = (
-        rows.select(
-            (F.col("_t").cast("long") * _LOW + F.col("_node")).alias("_tn"), "_w", "_y", F.posexplode("_b").alias("_j", "_bin")
-        )
-        .groupBy("_tn", (F.col("_j").cast("long") * _LOW + F.col("_bin")).alias("_jb"))
-        .agg(F.sum("_w").alias("_cnt"), F.sum(F.col("_w") * F.col("_y")).alias("_pos"))
-        .select("_tn", F.shiftright("_jb", 32).cast("int").alias("_j"), F.col("_jb").bitwiseAND(F.lit(_LOW - 1)).cast("int").alias("_bin"), "_cnt", "_pos")
-    )
-    ordered = Window.partitionBy("_tn", "_j").orderBy("_bin")
-    running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    counts = level.select(
-        (F.col("_t").cast("long") * _LOW).alias("_base"), "_ns", F.posexplode(F.arrays_zip("_open", "_counts", "_positives")).alias("_i", "_c")
-    ).where("_c._open").select(
-        (F.col("_base") + F.col("_i")).alias("_tn"), "_ns", F.col("_c._counts").alias("_n"), F.col("_c._positives").alias("_npos")
-    )
-    candidates = (
-        histogram.select(
-            "_tn",
-            "_j",
-            "_bin",
-            F.sum("_cnt").over(running).alias("_cl"),
-            F.sum("_pos").over(running).alias("_pl"),
-            F.lead("_bin").over(ordered).alias("_next"),
-        )
-        .where(F.col("_next").isNotNull())
-        .join(F.broadcast(counts), "_tn")
-        .where((F.col("_cl") >= F.col("_ns")) & (F.col("_n") - F.col("_cl") >= F.col("_ns")))
-    )
-    cl, pl = F.col("_cl").cast("double"), F.col("_pl").cast("double")
-    cr, pr = F.col("_n") - cl, F.col("_npos") - pl
-    score = (pl * pl + (cl - pl) * (cl - pl)) / cl + (pr * pr + (cr - pr) * (cr - pr)) / cr
-    rank = F.struct(score.alias("s"), (-F.col("_j")).alias("nj"), (-F.col("_bin")).alias("nb"))
-    best = candidates.groupBy("_tn").agg(F.max(F.struct(rank.alias("r"), "_next", "_cl", "_pl")).alias("c"))
     out: dict[int, dict[int, tuple]] = {}
-    for r in best.select("_tn", "c.r.*", "c._next", "c._cl", "c._pl").collect():
-        key, node = divmod(r["_tn"], _LOW)
-        feature, split_bin = -r["nj"], -r["nb"]
+    for tree, node, best in rows.sparkSession.sql(_BEST_SPLITS, rows=rows, level=level).collect():
+        feature, split_bin = -best["low_feature"], -best["low_bin"]
         # No row of the node lies between the two edges.
-        low, high = edges[feature][split_bin], edges[feature][r["_next"] - 1]
+        low, high = edges[feature][split_bin], edges[feature][best["next_bin"] - 1]
         threshold = low if low == high else min(max((low + high) / 2.0, low), high)
-        out.setdefault(key, {})[node] = (r["s"], feature, threshold, r["_cl"], r["_pl"], split_bin)
+        out.setdefault(tree, {})[node] = (
+            best["score"], feature, threshold, best["n_left"], best["pos_left"], split_bin
+        )
     return out
 
 
@@ -332,18 +318,18 @@ def grow_trees(
     spark = rows.sparkSession
     work_dir(spark)  # the level loop writes checkpoints
     current = rows.select(
-        F.col(key).cast("int").alias("_t"),
-        F.lit(0).alias("_node"),
-        F.col(weight).cast("long").alias("_w"),
-        F.col(label).cast("long").alias("_y"),
-        F.col(bins).alias("_b"),
+        F.col(key).cast("int").alias("tree"),
+        F.lit(0).alias("node"),
+        F.col(weight).cast("long").alias("copies"),
+        F.col(label).cast("long").alias("label"),
+        F.col(bins).alias("bins"),
     )
-    roots = current.groupBy("_t").agg(F.sum("_w").alias("n"), F.sum(F.col("_w") * F.col("_y")).alias("p")).collect()
+    roots = current.groupBy("tree").agg(F.sum("copies").alias("n"), F.expr("sum(copies * label)").alias("p")).collect()
     trees: dict[int, GrownTree] = {}
     for r in roots:
-        if r["_t"] not in params:
-            raise KeyError(f"no tree settings for key {r['_t']}")
-        trees[r["_t"]] = GrownTree.root(params[r["_t"]], r["n"], r["p"])
+        if r["tree"] not in params:
+            raise KeyError(f"no tree settings for key {r['tree']}")
+        trees[r["tree"]] = GrownTree.root(params[r["tree"]], r["n"], r["p"])
     held: list[DataFrame] = []
     # Each level's shuffles are bounded by the histogram size, so adaptive
     # re-planning buys nothing there and its per-stage planning dominates
@@ -356,7 +342,7 @@ def grow_trees(
             start = time.perf_counter()
             open_count = sum(len(t.open_nodes) for t in trees.values())
             level = _level_table(spark, trees)
-            current = _step_down(current, level).persist()
+            current = spark.sql(_STEP_DOWN, rows=current, level=level).persist()
             held.append(current)
             best = _best_splits(current, level, edges)
             while len(held) > 1:
