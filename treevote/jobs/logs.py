@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from treevote.plans import sweep_reports
-from treevote.session import new_output_dir, read_table
+from treevote.session import read_table, shared_table
 from treevote.sources import results_table, sweep_logs
 
 
@@ -16,8 +16,7 @@ def _logs(spark: SparkSession, data_dir: str) -> DataFrame:
 def parse_sweep_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed results of every sweep run, stored in a results table by run label."""
     results = sweep_logs.parse_results(_logs(spark, data_dir))
-    path = new_output_dir(spark, "sweep_results")
-    results_table.write_results(results, path)
+    results_table.write_results(results, shared_table(spark, "logged_sweeps"))
     return results
 
 

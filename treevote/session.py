@@ -47,6 +47,11 @@ def new_output_dir(spark: SparkSession, name: str) -> str:
     return f"{work_dir(spark)}/treevote-out/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def shared_table(spark: SparkSession, name: str) -> str:
+    """The one place under the work directory of a table that all runs add to."""
+    return f"{work_dir(spark)}/treevote-out/{name}"
+
+
 def table_path(data_dir: str, table: str) -> str:
     """Path of a named Parquet table inside a data folder."""
     return f"{data_dir.rstrip('/')}/{table}.parquet"
