@@ -67,17 +67,13 @@ def tree_depth(nodes: Column) -> Column:
     return F.when(size == 0, F.lit(None).cast("int")).otherwise(walked.getField("depth"))
 
 
-def value_bin(x: Column, bins_per_unit: int | None) -> Column:
+def value_bin(x: Column, bins_per_unit: int) -> Column:
     """A monotone, data-independent coarsening of the value line.
 
-    ``bins_per_unit=None`` keeps every distinct value (exact CART). Otherwise
-    values map to ``sign(x) * floor(log1p(|x|) * bins_per_unit)``, which is
+    Values map to ``sign(x) * floor(log1p(|x|) * bins_per_unit)``, which is
     about ``1 / bins_per_unit`` wide near zero and ``1 / bins_per_unit``
-    relative for large magnitudes, so the number of bins a feature can occupy
-    is bounded whatever the data size.
+    relative for large magnitudes.
     """
-    if bins_per_unit is None:
-        return x
     r = float(bins_per_unit)
     return (
         F.when(x >= 0, F.floor(F.log1p(x) * r))
