@@ -5,7 +5,8 @@ seeing the term tells most of the information that the entity's own name carries
 
     log(P(entity, term) / (P(entity) * P(term))) >= threshold * -log(P(entity))
 
-Probabilities are shares of all documents. A joint occurrence needs the term within CONTEXT words of the entity.
+Probabilities are shares of all documents. Terms within CONTEXT words of an entity are the ones looked at; how often they
+occur with it is counted over whole documents, and those that disclose it are found wherever they stand in these.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -75,13 +77,22 @@ def _entities(data: np.ndarray, bounds: np.ndarray) -> list[tuple[int, int, int]
     return sorted(found)
 
 
-def _describe(data: np.ndarray, bounds: np.ndarray) -> list[pa.Array]:
-    """Spans of each text, and the terms around them with the entity they stand by."""
+def _lists(owner: np.ndarray, columns: list[np.ndarray], kind: pa.StructType, size: int) -> pa.Array:
+    """Structs as one list for each of `size` texts; owner: the text of each struct, in order."""
+    fields = [pa.array(c.astype(f.type.to_pandas_dtype())) for c, f in zip(columns, kind, strict=True)]
+    return pa.ListArray.from_arrays(np.searchsorted(owner, np.arange(size + 1)).astype(np.int32), pa.StructArray.from_arrays(fields, fields=list(kind)))
+
+
+def _describe(data: np.ndarray, bounds: np.ndarray, flags: tuple[np.ndarray, np.ndarray] | None = None) -> list[pa.Array]:
+    """Spans of each text, its entities, and terms: those around each entity, or all flagged ones if it has a flagged entity.
+
+    flags: of entities and of terms, by the last bits of their hashes.
+    """
+    size = len(bounds) - 1
     found = np.array(_entities(data, bounds), np.int64).reshape(-1, 3)
-    texts = np.arange(len(bounds))
     if not len(found):
-        none = np.zeros(len(bounds), np.int32)
-        return [pa.ListArray.from_arrays(none, pa.array([], t)) for t in (_SPAN, _TERM)]
+        none = np.zeros(size + 1, np.int32)
+        return [pa.ListArray.from_arrays(none, pa.array([], t)) for t in (_SPAN, _ENTITY, _TERM)]
     points = np.concatenate([[0], np.cumsum(_START[data])])
     text = np.searchsorted(bounds, found[:, 0], "right") - 1
     origin = points[bounds[text]]
@@ -92,35 +103,46 @@ def _describe(data: np.ndarray, bounds: np.ndarray) -> list[pa.Array]:
     np.add.at(covered, first, 1)
     np.add.at(covered, last, -1)
     covered = np.cumsum(covered[:-1]) > 0
-    around = []
-    for (start, kind, end), row, a, b in zip(found.tolist(), text.tolist(), first.tolist(), last.tolist(), strict=True):
-        near = np.arange(max(a - CONTEXT, terms.first[row]), min(b + CONTEXT, terms.first[row + 1]))
-        near = near[~covered[near]]
+    entities = np.empty(len(found), np.int64)
+    for k, (start, kind, end) in enumerate(found.tolist()):
         value = data[start:end].tobytes().lower() if kind == 0 else re.sub(rb"[^0-9]", b"", data[start:end].tobytes())
-        entity = int.from_bytes(hashlib.blake2b(value, digest_size=8, person=b"%d" % kind).digest(), "little", signed=True)
-        around.append(np.stack([np.full(len(near), row), np.full(len(near), entity), near], axis=1))
-    row, entity, near = np.concatenate(around).T
+        entities[k] = int.from_bytes(hashlib.blake2b(value, digest_size=8, person=b"%d" % kind).digest(), "little", signed=True)
+    if flags is None:
+        low, high = np.maximum(first - CONTEXT, terms.first[text]), np.minimum(last + CONTEXT, terms.first[text + 1])
+        near = np.concatenate([np.arange(a, b) for a, b in zip(low.tolist(), high.tolist(), strict=True)])
+        row, entity = np.repeat(text, high - low), np.repeat(entities, high - low)
+        free = ~covered[near]
+        near, row, entity = near[free], row[free], entity[free]
+    else:
+        chosen = np.zeros(size, bool)
+        chosen[text[flags[0][entities & (_FLAGS - 1)]]] = True
+        row = terms.text()
+        near = np.flatnonzero(chosen[row] & ~covered & flags[1][(terms.hash & np.uint64(_FLAGS - 1)).astype(np.int64)])
+        row, entity = row[near], np.zeros(len(near), np.int64)
     base = points[bounds[row]]
     context = [entity, terms.hash[near].view(np.int64), points[terms.start[near]] - base, points[terms.end[near]] - base]
-    lists = []
-    for owner, columns, kind in ((text, spans, _SPAN), (row, context, _TERM)):
-        fields = [pa.array(c.astype(f.type.to_pandas_dtype())) for c, f in zip(columns, kind, strict=True)]
-        lists.append(pa.ListArray.from_arrays(np.searchsorted(owner, texts).astype(np.int32), pa.StructArray.from_arrays(fields, fields=list(kind))))
-    return lists
+    return [_lists(text, spans, _SPAN, size), _lists(text, [entities], _ENTITY, size), _lists(row, context, _TERM, size)]
 
 
 _SPAN = pa.struct([("start", pa.int32()), ("kind", pa.int32()), ("end", pa.int32())])
+_ENTITY = pa.struct([("entity", pa.int64())])
 _TERM = pa.struct([("entity", pa.int64()), ("term", pa.int64()), ("start", pa.int32()), ("end", pa.int32())])
+_FOUND = f"base {_SPANS}, entities array<struct<entity:bigint>>, context array<struct<entity:bigint,term:bigint,start:int,end:int>>"
 
 
-def _documents_with(docs: DataFrame, terms: DataFrame) -> DataFrame:
-    """term, n_term: how many documents have each of the given terms."""
-    # Flags of the terms, of fixed size, keep most other words from being counted; the join removes the rest.
+def _flag(values: DataFrame, name: str) -> np.ndarray:
+    """Flags, of fixed size, of the hashes in a column."""
     flags = np.zeros(_FLAGS // 64, np.int64)
-    word = F.floor(F.pmod("term", F.lit(_FLAGS)) / 64).alias("word")
-    for row in terms.groupBy(word).agg(F.bit_or(F.expr("shiftleft(1L, cast(pmod(term, 64) as int))")).alias("bits")).collect():
+    word = F.floor(F.pmod(name, F.lit(_FLAGS)) / 64).alias("word")
+    for row in values.groupBy(word).agg(F.bit_or(F.expr(f"shiftleft(1L, cast(pmod({name}, 64) as int))")).alias("bits")).collect():
         flags[row.word] = row.bits
-    bits = np.unpackbits(flags.view(np.uint8), bitorder="little").astype(bool)
+    return np.unpackbits(flags.view(np.uint8), bitorder="little").astype(bool)
+
+
+def _documents_with(docs: DataFrame, terms: DataFrame) -> DataFrame:
+    """term, n_term: how many documents have each of the given terms."""
+    # Flags of the terms keep most other words from being counted; the join removes the rest.
+    bits = _flag(terms, "term")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, data, bounds in slices(batches):
@@ -139,15 +161,17 @@ def _documents_with(docs: DataFrame, terms: DataFrame) -> DataFrame:
     return counted.join(terms, "term", "left_semi")
 
 
-def disclosing_terms(docs: DataFrame, found: DataFrame, threshold: float = 0.9, min_docs: int = 3) -> DataFrame:
+def disclosing_terms(docs: DataFrame, found: DataFrame, near: DataFrame, threshold: float = 0.9, min_docs: int = 3) -> DataFrame:
     """entity and term of every pair in which the term discloses the entity.
 
-    found: key, context. min_docs: documents in which a pair must occur together, as fewer are no evidence.
+    found: key, entities, context with every place of the terms. near: the pairs (entity, term) to judge. min_docs:
+    documents in which a pair must occur together, as fewer are no evidence.
     """
-    seen = found.select("key", F.explode("context").alias("c")).select("key", "c.entity", "c.term").distinct()
     total = found.select(F.count("*").alias("n_docs"))
-    pairs = seen.groupBy("entity", "term").agg(F.count("*").alias("n_both")).where(F.col("n_both") >= min_docs).checkpoint()
-    entities = seen.select("key", "entity").distinct().groupBy("entity").agg(F.count("*").alias("n_entity"))
+    held = found.where(F.size("entities") > 0).select("key", F.array_distinct("entities.entity").alias("entities"), F.array_distinct("context.term").alias("terms")).distinct()
+    entities = held.select(F.explode("entities").alias("entity")).groupBy("entity").agg(F.count("*").alias("n_entity"))
+    both = held.select("terms", F.explode("entities").alias("entity")).select("entity", F.explode("terms").alias("term"))
+    pairs = both.groupBy("entity", "term").agg(F.count("*").alias("n_both")).where(F.col("n_both") >= min_docs).join(near, ["entity", "term"], "left_semi").checkpoint()
     counted = pairs.join(_documents_with(docs, pairs.select("term").distinct()), "term").join(entities, "entity").join(F.broadcast(total))
     own = -F.log(F.col("n_entity") / F.col("n_docs"))
     told = F.log(F.col("n_both") * F.col("n_docs") / (F.col("n_entity") * F.col("n_term")))
@@ -157,16 +181,24 @@ def disclosing_terms(docs: DataFrame, found: DataFrame, threshold: float = 0.9,
 def find_personal_data(docs: DataFrame, keep: list[str], threshold: float = 0.9, min_docs: int = 3) -> DataFrame:
     """Adds `spans` (start, kind as an index of KINDS, end; code points, end exclusive) to every document.
 
-    Besides the personal data itself, terms around it that disclose it are spans of kind "term". They never overlap
+    Besides the personal data itself, all places of terms that disclose it are spans of kind "term". They never overlap
     it, so no base span is lost. A null or empty text has no spans. keep: the other columns to return.
     """
     folder = new_output_dir(docs.sparkSession, "personal-data")
-    ddl = f"base {_SPANS}, context array<struct<entity:bigint,term:bigint,start:int,end:int>>"
+    around = map_texts(docs, _describe, _FOUND, keep=[]).where(F.size("entities") > 0).select(F.array_distinct("entities.entity").alias("entities"), "context").checkpoint()
+    # An entity in fewer documents can't occur with any term in min_docs of them.
+    often = around.select(F.explode("entities").alias("entity")).groupBy("entity").count().where(F.col("count") >= min_docs).select("entity")
+    near = around.select(F.explode("context").alias("c")).select("c.entity", "c.term").join(often, "entity", "left_semi").distinct().checkpoint()
+    flags = _flag(near, "entity"), _flag(near, "term")
     # Equal rows share a key: they count as one document in what occurs together, and get the same terms.
-    map_texts(docs, _describe, ddl, keep).withColumn("own", F.xxhash64(*[F.col(c) for c in keep], "context")).write.parquet(folder)
+    everywhere = map_texts(docs, partial(_describe, flags=flags), _FOUND, keep)
+    everywhere.withColumn("own", F.xxhash64(*[F.col(c) for c in keep], "entities", "context")).write.parquet(folder)
     found = docs.sparkSession.read.parquet(folder)
-    flagged = disclosing_terms(docs, found.withColumnRenamed("own", "key"), threshold, min_docs)
-    terms = found.where(F.size("context") > 0).select("own", F.explode("context").alias("c")).select("own", "c.*").join(flagged, ["entity", "term"])
+    flagged = disclosing_terms(docs, found.withColumnRenamed("own", "key"), near, threshold, min_docs)
+    held = found.where(F.size("context") > 0)
+    pairs = held.select("own", F.explode(F.array_distinct("entities.entity")).alias("entity"), F.array_distinct("context.term").alias("terms"))
+    told = pairs.select("own", "entity", F.explode("terms").alias("term")).join(flagged, ["entity", "term"], "left_semi").select("own", "term").distinct()
+    terms = held.select("own", F.explode("context").alias("c")).select("own", "c.term", "c.start", "c.end").join(told, ["own", "term"], "left_semi")
     terms = terms.groupBy("own").agg(F.collect_set(F.struct("start", F.lit(4).alias("kind"), "end")).alias("terms"))
     spans = F.array_sort(F.concat("base", F.coalesce("terms", F.array().cast(_SPANS))))
     return found.join(terms, "own", "left").select(*keep, spans.alias("spans"))
