@@ -7,7 +7,19 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from treevote.llm import license_rules, line_crf, packing, pii_disclosure, quality_cnn, secret_forest, shingle_join, warc_chunks, winnowing
+from treevote.llm import (
+    byte_shards,
+    exact_whitening,
+    license_rules,
+    line_crf,
+    packing,
+    pii_disclosure,
+    quality_cnn,
+    secret_forest,
+    shingle_join,
+    warc_chunks,
+    winnowing,
+)
 from treevote.session import new_output_dir, read_table
 
 #: Remainder of crc32(doc_id) by 4 whose labels no model sees.
@@ -109,3 +121,34 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     places = F.transform("spans", lambda s: s["kind"])
     counts = [(F.size("spans") - F.size(F.array_remove(places, k))).cast("long").alias(f"n_{name}") for k, name in enumerate(pii_disclosure.KINDS)]
     return found.select("doc_id", *counts, F.sha2(listed(base).cast("binary"), 256).alias("base_sha256"), listed("spans").alias("spans"))
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every complete embedding on its four widest components, each scaled to variance 1, and its exact distance from the mean."""
+    rows = read_table(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    fitted = exact_whitening.fit(rows, count=4)
+    values = exact_whitening.whiten(rows, fitted, keep=["vec_id"]).select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+    explained = F.array(*map(F.lit, fitted.explained)).cast("array<double>")
+    return values.select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(fitted.n).cast("long").alias("n"),
+        F.col("deviation").try_cast("long").alias("deviation"),
+        "whitened",
+        F.get(explained, "place").alias("explained"),
+        F.lit(float(fitted.identity_error)).alias("identity_error"),
+    )
+
+
+def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place of every document in 40 shards of nearly equal bytes, with a checksum of its text."""
+    placed = byte_shards.assign_shards(read_table(spark, data_dir, "documents").select("doc_id", "text"), 40)
+    return placed.select(
+        "doc_id",
+        "size",
+        F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
