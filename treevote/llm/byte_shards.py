@@ -63,6 +63,6 @@ def assign_shards(docs: DataFrame, shards: int) -> DataFrame:
     starts = docs.sparkSession.createDataFrame([(t.block, s, r) for t, s, r in zip(totals, sizes, rows)], "block long, block_size long, block_rows long")
     middle = 2 * (F.col("block_size") + F.col("size_before")) + F.col("size")
     shard = F.floor(middle * shards / F.lit(max(1, 2 * sizes[-1]))).cast("int")
-    placed = placed.join(starts, "block").select("row", "size", F.least(shard, F.lit(shards - 1)).alias("shard"), (F.col("block_rows") + F.col("rows_before")).alias("number"))
+    placed = placed.join(F.broadcast(starts), "block").select("row", "size", F.least(shard, F.lit(shards - 1)).alias("shard"), (F.col("block_rows") + F.col("rows_before")).alias("number"))
     firsts = placed.groupBy("shard").agg(F.min("number").alias("first"))
-    return placed.join(firsts, "shard").select("row.*", "size", "shard", (F.col("number") - F.col("first")).alias("slot"))
+    return placed.join(F.broadcast(firsts), "shard").select("row.*", "size", "shard", (F.col("number") - F.col("first")).alias("slot"))
