@@ -1,9 +1,10 @@
 """Documents that share at least three quarters of their five-word shingles, found exactly.
 
 Each set of shingles is listed in an index under its rarest quarter, as two sets that similar must meet there. Two
-relations between sets save most of the comparisons. In the index, a list is sorted by set size, and sets without a
-neighbour of like size are skipped. Among the rest, a set is first compared with the leaders of its list only. What
-joins a leader shares the leader's answer, and later only pairs across different answers are compared.
+relations between sets save most of the comparisons. In the index, a list is sorted by set size and read in blocks: sets
+without a neighbour of like size are skipped, and of lists with the same sets all but one. Among the rest, a set is first
+compared with the leaders of its list only. What joins a leader shares the leader's answer, and later only pairs across
+different answers are compared.
 """
 
 from __future__ import annotations
@@ -19,11 +20,8 @@ from treevote.llm.text_batches import Lookup, Words, gram_hashes, gram_hashes_at
 from treevote.session import new_output_dir
 
 SHINGLE = 5
-#: Flags of a set's sketch. Two sets differ in at least as many shingles as their sketches do in flags.
+#: Flags of a set's sketch, at least. Two sets differ in at least as many shingles as their sketches do in flags.
 SKETCH_BITS = 1024
-#: Half of the flags of a sketch differ at most between unlike sets, which tells nothing about larger sets than this.
-#: Their sketches are left blank, and only their wide sketches are compared.
-SKETCHED = 7 * SKETCH_BITS // 4
 #: Shingles, by frequency, that stand last in the order of the index.
 FREQUENT = 100_000
 _KEY_BITS = 1 << 24
@@ -32,9 +30,14 @@ _SIZE_BITS = 23
 _SHORT_LIST = 64
 #: Lists of so few sets are compared completely at once, and need no second look.
 _TINY_LIST = 8
-#: Stands for the token of such lists; tokens have 41 bits.
-_SETTLED = 1 << 62
+#: Longer lists are cut into blocks of so many sets, each of which takes over some of the one before.
+BLOCK_ROWS = 1 << 14
+_SHARED = 64
 _ROWS = 512
+#: Words of sketches that are compared at once.
+_WORDS = 1 << 20
+#: Bytes of text that a task looks at together.
+_SLICE_BYTES = 1 << 20
 
 
 def _long(values: np.ndarray) -> pa.Array:
@@ -77,7 +80,7 @@ def _frequent_shingles(docs: DataFrame) -> np.ndarray:
     """At most FREQUENT shingles, the most frequent first, counted where they occur again among a few documents."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, data, bounds in slices(batches):
+        for _, data, bounds in slices(batches, slice_bytes=_SLICE_BYTES):
             found = words(data, bounds, lower=True)
             names = np.sort(gram_hashes(found.hash, SHINGLE)[gram_starts(found, SHINGLE)])
             edges = np.flatnonzero(np.concatenate([[True], names[1:] != names[:-1], [True]])) if len(names) else np.zeros(1, np.int64)
@@ -90,6 +93,17 @@ def _frequent_shingles(docs: DataFrame) -> np.ndarray:
     return rows.column("shingle").to_numpy().astype(np.int64).view(np.uint64)
 
 
+def _stored(frame: DataFrame) -> DataFrame:
+    """The rows, written to the work folder and read back.
+
+    A checkpoint would do for the lineage, but it hands on what the optimizer knows about the rows. Over many rounds of joins
+    that knowledge outgrows the data.
+    """
+    folder = new_output_dir(frame.sparkSession, "shingles")
+    frame.write.parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+
+
 def _entries(shingles: np.ndarray) -> np.ndarray:
     """The first quarter of a set as index entries: 40 bits of the shingle's hash, then size and lateness.
 
@@ -101,25 +115,25 @@ def _entries(shingles: np.ndarray) -> np.ndarray:
     return (mix(shingles[: size // 4 + 1]) >> np.uint64(24) << np.uint64(_SIZE_BITS)) | np.uint64(2 * min(size, (1 << _SIZE_BITS - 1) - 1)) | late.astype(np.uint64)
 
 
-def _wide_sketch(mixed: np.ndarray) -> bytes:
-    """A sketch of one to two flags for each shingle; its halves, one flipped by the other, are the next smaller sketch."""
-    flags = 1 << (len(mixed) - 1).bit_length()
+def _sketch_flags(size: np.ndarray) -> np.ndarray:
+    """Flags of the sketches of sets of these sizes: a power of two, at least one for each shingle."""
+    return np.maximum(SKETCH_BITS, 1 << np.frexp(np.maximum(size, 1) - 1.0)[1].astype(np.int64))
+
+
+def _sketch(mixed: np.ndarray, flags: int) -> bytes:
+    """Whether an odd number of shingles fall on each flag. The halves, one flipped by the other, are the next smaller sketch."""
     odd = np.bincount((mixed & np.uint64(flags - 1)).astype(np.int64), minlength=flags) & 1
     return np.packbits(odd.astype(np.uint8)).tobytes()
 
 
 def _describe(order: _Order, data: np.ndarray, bounds: np.ndarray) -> list[pa.Array]:
-    """Per text: key and size of its set, its sketches, and its part of the index (once for equal sets)."""
+    """Per text: key, size and sketch of its set, and its part of the index (once for equal sets)."""
     sets = order.sets(data, bounds)
     sizes = np.array([len(s) for s in sets])
     mixed = mix(np.concatenate(sets))
-    text = np.repeat(np.arange(len(sets)), sizes)
     total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed, dtype=np.uint64)])
     ends = np.cumsum(sizes)
     keys = mix(total[ends] - total[ends - sizes] + sizes.astype(np.uint64))
-    flags = np.bincount(text * SKETCH_BITS + (mixed & np.uint64(SKETCH_BITS - 1)).astype(np.int64), minlength=len(sets) * SKETCH_BITS) & 1
-    sketches = np.packbits(flags.astype(np.uint8).reshape(len(sets), SKETCH_BITS), axis=1)
-    sketches[sizes > SKETCHED] = 0
     listed = np.zeros(len(sets), bool)
     listed[np.unique(keys, return_index=True)[1]] = True
     parts = [_entries(s) if new else s[:0] for s, new in zip(sets, listed.tolist(), strict=True)]
@@ -127,12 +141,40 @@ def _describe(order: _Order, data: np.ndarray, bounds: np.ndarray) -> list[pa.Ar
     return [
         pa.array(keys.view(np.int64), mask=sizes == 0),
         pa.array(sizes.astype(np.int64)),
-        pa.array([s.tobytes() for s in sketches], pa.binary()),
-        pa.array([_wide_sketch(mixed[end - size : end]) if size > SKETCH_BITS else None for size, end in zip(sizes.tolist(), ends.tolist(), strict=True)], pa.binary()),
+        pa.array([_sketch(mixed[end - size : end], flags) for size, end, flags in zip(sizes.tolist(), ends.tolist(), _sketch_flags(sizes).tolist(), strict=True)], pa.binary()),
         pa.ListArray.from_arrays(offsets, _long(np.concatenate(parts))),
     ]
 
 
+class _Sketches:
+    """Sets by number, with their sizes and sketches."""
+
+    def __init__(self, size: np.ndarray, raw: np.ndarray):
+        self.size = size
+        self.words = np.frombuffer(b"".join(raw), np.uint64)
+        self.width = _sketch_flags(size) >> 6
+        self.start = np.cumsum(self.width) - self.width
+
+    def alike(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """Whether sets of these sizes can share three quarters."""
+        return (4 * self.size[a] >= 3 * self.size[b]) & (4 * self.size[b] >= 3 * self.size[a])
+
+    def near(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """Rows (a, b, flags in which they differ) of the pairs that may link; sizes must be alike."""
+        a, b = np.where(self.width[a] <= self.width[b], (a, b), (b, a))
+        differ = np.empty(len(a), np.int64)
+        for width, wide in {*zip(self.width[a].tolist(), self.width[b].tolist(), strict=True)} if len(a) else ():
+            some = np.flatnonzero((self.width[a] == width) & (self.width[b] == wide))
+            for at in range(0, len(some), _WORDS // wide):
+                pairs = some[at : at + _WORDS // wide]
+                x = self.words[self.start[a[pairs]][:, None] + np.arange(width)]
+                y = self.words[self.start[b[pairs]][:, None] + np.arange(wide)]
+                while y.shape[1] > width:
+                    y = y[:, : y.shape[1] // 2] ^ y[:, y.shape[1] // 2 :]
+                differ[pairs] = np.bitwise_count(x ^ y).sum(axis=1, dtype=np.int64)
+        return np.stack([a, b, differ])[:, 7 * differ <= self.size[a] + self.size[b]]
+
+
 def _by_list(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
     """Columns of rows sorted by their first column, cut so that no list is divided."""
     rest = None
@@ -148,157 +190,186 @@ def _by_list(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
         yield rest
 
 
-def _skip_lonely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sorted index rows (token, entry, set) that can meet another: one of them is early and no larger, and sizes are alike."""
-    for token, entry, key in _by_list(batches):
+def _blocks(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[tuple[list[np.ndarray], int | None]]:
+    """Sorted index rows as whole lists (block None), or as one block after another of a list that is too long to be held.
+
+    Neighbouring blocks share some rows.
+    """
+    rest, block = None, None
+    for rows in batches:
+        columns = [c.to_numpy() for c in rows.columns]
+        if rest is not None:
+            columns = [np.concatenate(pair) for pair in zip(rest, columns, strict=True)]
+        if not len(columns[0]):
+            continue
+        if block is not None:
+            end = int(np.searchsorted(columns[0], columns[0][0], "right"))
+            if end < len(columns[0]):
+                yield [c[:end] for c in columns], block
+                columns, block = [c[end:] for c in columns], None
+        last = int(np.searchsorted(columns[0], columns[0][-1]))
+        if last:
+            yield [c[:last] for c in columns], None
+            columns = [c[last:] for c in columns]
+        while len(columns[0]) > most:
+            block = 0 if block is None else block
+            yield [c[:most] for c in columns], block
+            columns, block = [c[most - _SHARED :] for c in columns], block + 1
+        rest = columns
+    if rest is not None and len(rest[0]):
+        yield rest, block
+
+
+def _to_lists(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordBatch]:
+    """Sorted index rows (token, entry, set) as rows (list, part, set), without sets that can meet no other.
+
+    Two sets can meet if one of them is early and no larger, and their sizes are alike. Lists of the same sets get the same
+    name, so that only one of them need be kept. Where a list is cut into blocks, each is a part of it.
+    """
+    for (token, entry, key), block in _blocks(batches, most):
         new = np.ones(len(token), bool)
         new[1:] = (entry[1:] != entry[:-1]) | (key[1:] != key[:-1])
         token, entry, key = token[new], entry[new], key[new]
-        size, early = entry % (1 << _SIZE_BITS) // 2, entry % 2 == 0
-        rows = np.arange(len(token))
-        before = np.concatenate([[-1], np.maximum.accumulate(np.where(early, rows, -1))[:-1]])
-        meets = (before >= 0) & (token[before] == token) & (4 * size[before] >= 3 * size)
-        after = np.zeros(len(token), bool)
-        after[:-1] = early[:-1] & (token[1:] == token[:-1]) & (4 * size[:-1] >= 3 * size[1:])
-        kept = meets | after
-        yield pa.RecordBatch.from_arrays([pa.array(c[kept]) for c in (token, key)], names=["token", "set"])
-
-
-def _may_link(sketch: np.ndarray, size: np.ndarray, rows: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """Which rows can share three quarters with which others: sizes and sketches differ by little enough."""
-    a, b = size[rows][:, None], size[others][None, :]
-    fits = (4 * a >= 3 * b) & (4 * b >= 3 * a)
-    if fits.any():
-        differ = np.zeros(fits.shape, np.int64)
-        for k in range(sketch.shape[1]):
-            differ += np.bitwise_count(sketch[rows, k][:, None] ^ sketch[others, k][None, :])
-        fits &= (7 * differ <= a + b) | (np.maximum(a, b) > SKETCHED)
-    return fits
-
-
-def _in_short_lists(token: np.ndarray, size: np.ndarray, sketch: np.ndarray, label: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
+        if block is None:
+            size, early = entry % (1 << _SIZE_BITS) // 2, entry % 2 == 0
+            rows = np.arange(len(token))
+            before = np.concatenate([[-1], np.maximum.accumulate(np.where(early, rows, -1))[:-1]])
+            kept = (before >= 0) & (token[before] == token) & (4 * size[before] >= 3 * size)
+            kept[:-1] |= early[:-1] & (token[1:] == token[:-1]) & (4 * size[:-1] >= 3 * size[1:])
+            token, key = token[kept], key[kept]
+            edges = np.flatnonzero(np.concatenate([[True], token[1:] != token[:-1]])) if len(token) else np.zeros(0, np.int64)
+            names = np.add.reduceat(mix(key.view(np.uint64)), edges) if len(token) else np.zeros(0, np.uint64)
+            lists = np.repeat(mix(names).view(np.int64), np.diff(np.append(edges, len(token))))
+            parts = lists
+        else:
+            lists = mix(token.view(np.uint64)).view(np.int64)
+            parts = mix(token.view(np.uint64) + np.uint64((block + 1) << 44)).view(np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in (lists, parts, key)], names=["list", "part", "set"])
+
+
+def _closest_of(row: np.ndarray, found: np.ndarray) -> np.ndarray:
+    """Of the columns (a, b, differ) of found, the one with the smallest difference for each row number."""
+    order = np.lexsort((found[2], row))
+    return found[:, order[np.unique(row[order], return_index=True)[1]]]
+
+
+def _in_short_lists(part: np.ndarray, sketches: _Sketches, rows: np.ndarray, every: bool) -> np.ndarray:
     """Pairs that may link in many short lists at once: rows at distance 1, then 2, and so on.
 
-    label None: each row with the first one of its list that it may link to. Otherwise all pairs of unlike labels.
+    every: all such pairs. Otherwise each row with the closest one that stands before it in its list.
     """
-    ends = np.searchsorted(token, token, "right")
-    rows, pairs = np.arange(len(token)), []
+    ends = np.searchsorted(part, part[rows], "right")
+    pairs, later = [np.zeros((3, 0), np.int64)], [np.zeros(0, np.int64)]
     for distance in range(1, _SHORT_LIST):
-        rows = rows[rows + distance < ends[rows]]
+        inside = rows + distance < ends
+        rows, ends = rows[inside], ends[inside]
         if not len(rows):
             break
-        a, b = rows, rows + distance
-        fits = (4 * size[a] >= 3 * size[b]) & (4 * size[b] >= 3 * size[a])
-        if label is not None:
-            fits &= label[a] != label[b]
-        a, b = a[fits], b[fits]
-        near = 7 * np.bitwise_count(sketch[a] ^ sketch[b]).sum(axis=1, dtype=np.int64) <= size[a] + size[b]
-        near |= np.maximum(size[a], size[b]) > SKETCHED
-        pairs.append(np.stack([b[near], a[near]]))
-    found = np.concatenate(pairs, axis=1) if pairs else np.zeros((2, 0), np.int64)
-    if label is None:
-        found = found[:, np.lexsort((found[1], found[0]))]
-        found = found[:, np.unique(found[0], return_index=True)[1]]
-    return found[0], found[1]
-
-
-def _to_leaders(sketch: np.ndarray, size: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Pairs of sets and the leaders that they may link to; a set that meets no leader becomes one."""
+        a = rows[sketches.alike(rows, rows + distance)]
+        found = sketches.near(a, a + distance)
+        pairs.append(found)
+        later.append(np.maximum(found[0], found[1]))
+    found = np.concatenate(pairs, axis=1)
+    return found if every else _closest_of(np.concatenate(later), found)
+
+
+def _to_leaders(sketches: _Sketches, first: int, end: int) -> Iterator[np.ndarray]:
+    """Pairs of the sets of a list and their closest leaders; a set that may link to no leader becomes one."""
     leaders = np.zeros(0, np.int64)
-    for start in range(0, len(size), _ROWS):
-        rows = np.arange(start, min(start + _ROWS, len(size)))
-        free = np.ones(len(rows), bool)
-        for at in range(0, len(leaders), 8 * _ROWS):
-            row, leader = np.nonzero(_may_link(sketch, size, rows, leaders[at : at + 8 * _ROWS]))
-            free[row] = False
-            yield rows[row], leaders[at + leader]
-        rows = rows[free]
-        among = np.tril(_may_link(sketch, size, rows, rows), -1)
-        new = np.zeros(len(rows), bool)
-        for i in range(len(rows)):
-            new[i] = not (among[i] & new).any()
-        row, leader = np.nonzero(among & new[None, :])
-        yield rows[row], rows[leader]
-        leaders = np.concatenate([leaders, rows[new]])
-
-
-def _across(sketch: np.ndarray, size: np.ndarray, group: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Pairs that may link across groups; the largest group is compared with the rest only, never with itself."""
-    _, number, counts = np.unique(group, return_inverse=True, return_counts=True)
-    others = np.flatnonzero(number != counts.argmax())
-    for start in range(0, len(others), _ROWS):
-        rows = others[start : start + _ROWS]
-        for at in range(0, len(size), 8 * _ROWS):
-            columns = np.arange(at, min(at + 8 * _ROWS, len(size)))
-            row, column = np.nonzero(_may_link(sketch, size, rows, columns) & (number[rows][:, None] != number[columns][None, :]))
-            yield rows[row], columns[column]
-
-
-def _candidates(lists: DataFrame, sets: DataFrame, groups: DataFrame | None) -> DataFrame:
-    """Pairs of sets (a < b) of the same list that may link, with the list's token and how far their sketches differ.
-
-    groups: set, label of what is known to belong together; None: nothing is known yet. Then tiny lists give all such
-    pairs under the token _SETTLED, and longer ones only pairs of sets and leaders.
+    for start in range(first, end, _ROWS):
+        rows = np.arange(start, min(start + _ROWS, end))
+        found = [np.zeros((3, 0), np.int64)]
+        for at in range(0, len(leaders), _ROWS):
+            some = leaders[at : at + _ROWS]
+            row, leader = np.nonzero(sketches.alike(rows[:, None], some[None, :]))
+            found.append(sketches.near(rows[row], some[leader]))
+        found = np.concatenate(found, axis=1)
+        later = np.maximum(found[0], found[1])
+        yield _closest_of(later, found)
+        rows = np.setdiff1d(rows, later)
+        row, other = np.nonzero(np.tril(sketches.alike(rows[:, None], rows[None, :]), -1))
+        found = sketches.near(rows[row], rows[other])
+        later, earlier = np.maximum(found[0], found[1]), np.minimum(found[0], found[1])
+        is_leader = np.ones(_ROWS, bool)
+        for row in np.unique(later).tolist():
+            is_leader[row - start] = not is_leader[earlier[later == row] - start].any()
+        joins = is_leader[earlier - start] & ~is_leader[later - start]
+        yield _closest_of(later[joins], found[:, joins])
+        leaders = np.concatenate([leaders, rows[is_leader[rows - start]]])
+
+
+def _named(key: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """Pairs of row numbers as pairs of sets, the smaller one first."""
+    a, b = key[pairs[0]], key[pairs[1]]
+    return np.stack([np.minimum(a, b), np.maximum(a, b), pairs[2]])
+
+
+def _near_leaders(lists: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs of sets (a < b) that may link, with their list and how far their sketches differ.
+
+    Tiny lists give all such pairs and name no list, as nothing is left to find there. In the others each set is paired
+    with one leader.
     """
-    grouped = groups is not None
-    rows = lists.join(sets.select("set", "size", "sketch"), "set")
-    rows = rows.join(groups, "set", "left").withColumn("label", F.coalesce("label", "set")) if grouped else rows.withColumn("label", F.lit(0).cast("long"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for token, size, key, label, raw in _by_list(batches):
-            sketch = np.frombuffer(b"".join(raw), np.uint64).reshape(len(raw), -1)
-            edges = np.concatenate([[0], np.flatnonzero(token[1:] != token[:-1]) + 1, [len(token)]])
-            lengths = np.diff(edges)
-            found = [np.zeros((4, 0), np.int64)]
-
-            tiny = 0 if grouped else _TINY_LIST
-
-            def add(a: np.ndarray, b: np.ndarray, settled: bool = grouped) -> None:
-                differ = np.bitwise_count(sketch[a] ^ sketch[b]).sum(axis=1, dtype=np.int64)
-                found.append(np.stack([np.minimum(key[a], key[b]), np.maximum(key[a], key[b]), np.full(len(a), _SETTLED) if settled else token[a], differ]))
-
-            few = np.flatnonzero(np.repeat(lengths <= tiny, lengths))
-            a, b = _in_short_lists(token[few], size[few], sketch[few], key[few])
-            add(few[a], few[b], settled=True)
-            short = np.flatnonzero(np.repeat((lengths > tiny) & (lengths <= _SHORT_LIST), lengths))
-            a, b = _in_short_lists(token[short], size[short], sketch[short], label[short] if grouped else None)
-            add(short[a], short[b])
-            # Long lists go by leaders, so that copies of one text are not all compared with each other.
-            for first, end in zip(edges[:-1][lengths > _SHORT_LIST].tolist(), edges[1:][lengths > _SHORT_LIST].tolist(), strict=True):
-                here = slice(first, end)
-                for a, b in _across(sketch[here], size[here], label[here]) if grouped else _to_leaders(sketch[here], size[here]):
-                    add(first + a, first + b)
-            pairs = np.unique(np.concatenate(found, axis=1), axis=1)
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in pairs], names=["a", "b", "token", "differ"])
-
-    ordered = rows.repartition("token").sortWithinPartitions("token", "size", "set")
-    return ordered.select("token", "size", "set", "label", "sketch").mapInArrow(compare, "a long, b long, token long, differ long")
-
-
-def _wide_difference(a: bytes, b: bytes) -> int:
-    """In how many flags two wide sketches differ, at the size of the smaller one."""
-    x, y = sorted((np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)), key=len)
-    while len(y) > len(x):
-        y = y[: len(y) // 2] ^ y[len(y) // 2 :]
-    return int(np.bitwise_count(x ^ y).sum(dtype=np.int64))
-
-
-def _screen(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (a, b, differ), each once, that still may link by the wide sketches of long sets."""
-    wide = sets.where("wide is not null").select("set", "size", "wide")
-    both = pairs.groupBy("a", "b").agg(F.min("differ").alias("differ"))
-    both = both.join(wide.toDF("a", "size_a", "wide_a"), "a", "left").join(wide.toDF("b", "size_b", "wide_b"), "b", "left")
+        for part, size, key, name, raw in _by_list(batches):
+            sketches = _Sketches(size, raw)
+            edges = np.concatenate([[0], np.flatnonzero(part[1:] != part[:-1]) + 1, [len(part)]])
+            lengths = np.repeat(np.diff(edges), np.diff(edges))
+            found = [_in_short_lists(part, sketches, np.flatnonzero(lengths <= _TINY_LIST), every=True)]
+            settled = found[0].shape[1]
+            found.append(_in_short_lists(part, sketches, np.flatnonzero((lengths > _TINY_LIST) & (lengths <= _SHORT_LIST)), every=False))
+            for first in edges[:-1][lengths[edges[:-1]] > _SHORT_LIST].tolist():
+                found.extend(_to_leaders(sketches, first, first + int(lengths[first])))
+            found = np.concatenate(found, axis=1)
+            of_list = np.where(np.arange(found.shape[1]) < settled, 0, name[found[0]])
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in (*_named(key, found), of_list)], names=["a", "b", "differ", "list"])
+
+    rows = lists.join(sets.select("set", "size", "sketch"), "set").repartition("part").sortWithinPartitions("part", "size", "set")
+    return rows.select("part", "size", "set", "list", "sketch").mapInArrow(compare, "a long, b long, differ long, list long")
+
+
+def _across_groups(lists: DataFrame, sets: DataFrame, groups: DataFrame, most: int, closest: bool) -> DataFrame:
+    """Pairs of sets (a < b, differ) of one list that may link and do not belong together yet.
+
+    closest: of each stranger's pairs with a group, only the one whose sketches differ least.
+    groups: set, label of what belongs together. Sets of a list's largest group are never compared with each other, only
+    with the strangers, which are all other sets of the list. Where a list is long, each share of its strangers meets each
+    part of it in a cell of its own.
+    """
+    rows = lists.join(groups, "set", "left").withColumn("label", F.coalesce("label", "set"))
+    shares = rows.groupBy("list", "label").agg(F.count(F.lit(1)).alias("n"))
+    main = shares.groupBy("list").agg(F.max_by("label", F.struct("n", "label")).alias("main"), F.sum("n").alias("n"), F.max("n").alias("most")).where("n > most")
+    rows = rows.join(main, "list").withColumn("shares", F.floor((F.col("n") - F.col("most")) / most).cast("int") + 1)
+    rows = rows.join(sets.select("set", "size", "sketch"), "set").select("list", "part", "set", "label", "size", "sketch", "shares", (F.col("label") != F.col("main")).alias("stranger"))
+    parts = lists.where("list != part").select("list", "part").distinct().groupBy("list").agg(F.collect_list("part").alias("parts"))
+    strangers = rows.where("stranger").join(parts, "list", "left").select(F.explode(F.coalesce("parts", F.array("list"))).alias("part"), F.pmod(F.xxhash64("set"), "shares").cast("int").alias("share"), "set", "label", "size", "sketch", "stranger")
+    members = rows.select("part", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)).alias("share"), "set", "label", "size", "sketch", F.lit(False).alias("stranger"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in batches:
-            differ = rows.column("differ").to_numpy().copy()
-            sizes = rows.column("sizes").fill_null(0).to_numpy()
-            for i in np.flatnonzero(sizes).tolist():
-                differ[i] = _wide_difference(rows.column("wide_a")[i].as_py(), rows.column("wide_b")[i].as_py())
-            kept = pa.array((sizes == 0) | (7 * differ <= sizes))
-            yield pa.RecordBatch.from_arrays([rows.column("a"), rows.column("b"), pa.array(differ)], names=["a", "b", "differ"]).filter(kept)
-
-    return both.select("a", "b", "differ", (F.col("size_a") + F.col("size_b")).alias("sizes"), "wide_a", "wide_b").mapInArrow(compare, "a long, b long, differ long")
+        for cell, key, label, size, stranger, raw in _by_list(batches):
+            sketches = _Sketches(size, raw)
+            edges = np.concatenate([[0], np.flatnonzero(cell[1:] != cell[:-1]) + 1, [len(cell)]])
+            found = [np.zeros((3, 0), np.int64)]
+            for first, end in zip(edges[:-1].tolist(), edges[1:].tolist(), strict=True):
+                here, in_cell = np.arange(first, end), [np.zeros((3, 0), np.int64)]
+                others, members = here[stranger[here]], here[~stranger[here]]
+                for start in range(0, len(others), _ROWS):
+                    for at in range(0, len(members), _ROWS):
+                        a, b = others[start : start + _ROWS, None], members[None, at : at + _ROWS]
+                        row, column = np.nonzero(sketches.alike(a, b) & (label[a] != label[b]))
+                        in_cell.append(sketches.near(a[row, 0], b[0, column]))
+                pairs = np.concatenate(in_cell, axis=1)
+                if closest and pairs.shape[1]:
+                    ends = np.where(stranger[pairs[0]], pairs[:2], pairs[1::-1])
+                    _, group = np.unique(label[ends[1]], return_inverse=True)
+                    pairs = _closest_of(ends[0] * (group.max() + 1) + group, pairs)
+                found.append(pairs)
+            pairs = np.unique(_named(key, np.concatenate(found, axis=1)), axis=1)
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in pairs], names=["a", "b", "differ"])
+
+    cells = strangers.union(members).withColumn("cell", F.xxhash64("part", "share")).repartition("cell").sortWithinPartitions("cell")
+    return cells.select("cell", "set", "label", "size", "stranger", "sketch").mapInArrow(compare, "a long, b long, differ long")
 
 
 def _closest(pairs: DataFrame) -> DataFrame:
@@ -319,14 +390,17 @@ def _verify(pairs: DataFrame, docs: DataFrame, sets: DataFrame, order: _Order) -
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct().join(sets.select("set", "first_id"), "set").select("set", F.col("first_id").alias("doc_id"))
     # Flags of the wanted ids, of fixed size: they let through a few others, whose sets no pair asks for.
     slot = F.pmod("doc_id", F.lit(_KEY_BITS))
+    words = wanted.groupBy(F.floor(slot / 64).alias("word")).agg(F.bit_or(F.expr(f"shiftleft(1L, cast(pmod(doc_id, {_KEY_BITS}) % 64 as int))")).alias("bits")).toArrow()
     flags = np.zeros(_KEY_BITS // 64, np.int64)
-    for row in wanted.groupBy(F.floor(slot / 64).alias("word")).agg(F.bit_or(F.expr(f"shiftleft(1L, cast(pmod(doc_id, {_KEY_BITS}) % 64 as int))")).alias("bits")).collect():
-        flags[row.word] = row.bits
-    bits = np.unpackbits(flags.view(np.uint8), bitorder="little").astype(bool)
+    flags[words["word"].to_numpy()] = words["bits"].to_numpy()
+
+    def is_wanted(ids: np.ndarray) -> np.ndarray:
+        slots = ids & (_KEY_BITS - 1)
+        return (flags[slots >> 6] >> (slots & 63)) & 1 == 1
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        some = (rows.filter(pa.array(bits[rows.column("doc_id").to_numpy() & (_KEY_BITS - 1)])) for rows in batches)
-        for rows, data, bounds in slices(some):
+        some = (rows.filter(pa.array(is_wanted(rows.column("doc_id").to_numpy()))) for rows in batches)
+        for rows, data, bounds in slices(some, slice_bytes=_SLICE_BYTES):
             found = order.sets(data, bounds)
             shingles = pa.ListArray.from_arrays(np.cumsum([0, *map(len, found)]).astype(np.int32), _long(np.concatenate(found)))
             yield pa.RecordBatch.from_arrays([_keys(found), shingles], names=["set", "shingles"])
@@ -346,58 +420,60 @@ def _keys(sets: list[np.ndarray]) -> pa.Array:
 def components(links: DataFrame) -> DataFrame:
     """set and label of every set in links (a, b); sets that links connect have one label.
 
-    In each round every set joins its smallest neighbour and the links are drawn anew between what was joined. Keys
-    are hashes, so in any chain about a third of the sets are smaller than both neighbours, and rounds stay few.
+    In each round every set joins the first of its neighbours and itself, by an order that a hash draws anew, and the links
+    are drawn again between what was joined. About half of any chain goes in a round, whatever its order.
     """
-    labels = links.select(F.explode(F.array("a", "b")).alias("set")).distinct().withColumn("label", F.col("set")).checkpoint()
-    edges = links.select("a", "b").union(links.select("b", "a")).distinct().checkpoint()
+    labels = _stored(links.select(F.explode(F.array("a", "b")).alias("set")).distinct().withColumn("label", F.col("set")))
+    edges = _stored(links.select("a", "b").union(links.select("b", "a")).distinct())
+    turn = 0
     while not edges.isEmpty():
-        parents = edges.groupBy("a").agg(F.least("a", F.min("b")).alias("parent")).checkpoint()
-        labels = labels.join(parents.withColumnRenamed("a", "label"), "label", "left").select("set", F.coalesce("parent", "label").alias("label")).checkpoint()
+        place = lambda end, turn=turn: F.struct(F.xxhash64(end, F.lit(turn)).alias("place"), F.col(end).alias("parent"))
+        parents = _stored(edges.groupBy("a").agg(F.min(place("b")).alias("first")).select("a", F.least("first", place("a"))["parent"].alias("parent")))
+        labels = _stored(labels.join(parents.withColumnRenamed("a", "label"), "label", "left").select("set", F.coalesce("parent", "label").alias("label")))
         ends = edges.join(parents.toDF("a", "x"), "a").join(parents.toDF("b", "y"), "b")
-        edges = ends.where("x != y").select(F.col("x").alias("a"), F.col("y").alias("b")).distinct().checkpoint()
+        edges = _stored(ends.where("x != y").select(F.col("x").alias("a"), F.col("y").alias("b")).distinct())
+        turn += 1
     return labels
 
 
-def link_documents(docs: DataFrame) -> DataFrame:
+def link_documents(docs: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """doc_id, n_shingles and component_id (smallest doc_id that links reach) of every row.
 
     docs: doc_id, text. Words are runs without white space, A-Z as a-z. Fewer than five words are one shingle; a null
     or empty text has none and links with nothing. Equal texts link. Rows without a doc_id have no component and link
-    nothing. Where a doc_id has several texts, each is linked by itself.
+    nothing. Where a doc_id has several texts, each is linked by itself. block_rows: how many sets of an index list one
+    task holds; it does not change the result.
     """
-    spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     order = _Order(_frequent_shingles(docs))
-    folder = new_output_dir(spark, "shingles")
-    described = map_texts(docs, lambda data, bounds: _describe(order, data, bounds), "set long, n_shingles long, sketch binary, wide binary, part array<long>", ["doc_id"])
-    described.write.parquet(folder)
-    described = spark.read.parquet(folder)
+    described = map_texts(docs, lambda data, bounds: _describe(order, data, bounds), "set long, n_shingles long, sketch binary, part array<long>", ["doc_id"], slice_bytes=_SLICE_BYTES)
+    described = _stored(described)
     listed = described.where("set is not null")
-    sets = listed.where("doc_id is not null").groupBy("set").agg(F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("size"), F.first("sketch").alias("sketch"), F.first("wide").alias("wide")).checkpoint()
+    sets = _stored(listed.where("doc_id is not null").groupBy("set").agg(F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("size"), F.first("sketch").alias("sketch")))
 
     token = F.shiftright("entry", _SIZE_BITS)
     index = listed.select(F.explode("part").alias("entry"), "set").repartition(token).sortWithinPartitions("entry", "set")
-    lists = index.select(token.alias("token"), "entry", "set").mapInArrow(_skip_lonely, "token long, set long").checkpoint()
+    lists = _stored(index.select(token.alias("token"), "entry", "set").mapInArrow(lambda batches: _to_lists(batches, block_rows), "list long, part long, set long").distinct())
 
-    first = _candidates(lists, sets, None).checkpoint()
-    near = _screen(first, sets).checkpoint()
-    tested = _closest(near).checkpoint()
-    links = _verify(tested, docs, sets, order).checkpoint()
-    known = components(links)
-    # Lists in which no set met a leader have no pair that may link.
-    open_lists = lists.join(first.where(F.col("token") != _SETTLED).select("token").distinct(), "token", "left_semi")
-    others = _screen(_candidates(open_lists, sets, known).join(near, ["a", "b"], "left_anti"), sets)
-    left = others.union(_apart(near.join(tested, ["a", "b"], "left_anti"), known)).checkpoint()
+    first = _stored(_near_leaders(lists, sets))
+    near = _stored(first.groupBy("a", "b").agg(F.min("differ").alias("differ")))
     # The closest pairs first: most others are then known to belong together and need no comparison.
-    closest = _closest(left).checkpoint()
-    links = links.union(_verify(closest, docs, sets, order)).checkpoint()
+    tested = _stored(_closest(near))
+    links = _stored(_verify(tested, docs, sets, order))
     known = components(links)
-    left = _apart(left.join(closest, ["a", "b"], "left_anti"), known)
-    more = _verify(left.select("a", "b").checkpoint(), docs, sets, order).checkpoint()
-    labels = known if more.isEmpty() else components(links.union(more).checkpoint())
-
-    of_set = sets.select("set", "first_id").join(labels, "set", "left").withColumn("label", F.coalesce("label", "set"))
+    # A list that was not cut, and in which no set met a leader, has no pair that may link.
+    open_lists = lists.join(first.select("list").union(lists.where("list != part").select("list")).distinct(), "list", "left_semi")
+    for closest in (True, False):
+        left = _across_groups(open_lists, sets, known, block_rows, closest)
+        left = (left if closest else left.union(_apart(near, known))).select("a", "b").distinct()
+        left = _stored(left.join(tested.select("a", "b"), ["a", "b"], "left_anti"))
+        more = _stored(_verify(left, docs, sets, order))
+        if not more.isEmpty():
+            links = links.union(more)
+            known = components(links)
+        tested = tested.select("a", "b").union(left)
+
+    of_set = sets.select("set", "first_id").join(known, "set", "left").withColumn("label", F.coalesce("label", "set"))
     smallest = of_set.groupBy("label").agg(F.min("first_id").alias("smallest"))
     joined = of_set.join(smallest, "label").where("smallest != first_id or label != set").select("set", "smallest")
     found = described.select("doc_id", "n_shingles", "set").join(sets.select("set", "first_id"), "set", "left").join(joined, "set", "left")

@@ -78,8 +78,8 @@ class Words(NamedTuple):
         return np.repeat(np.arange(len(self.first) - 1), np.diff(self.first))
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    """Cuts batches into runs of rows of about SLICE_BYTES; yields rows, bytes and each text's bounds in them.
+def slices(batches: Iterator[pa.RecordBatch], column: str = "text", slice_bytes: int = SLICE_BYTES) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Cuts batches into runs of rows of about slice_bytes; yields rows, bytes and each text's bounds in them.
 
     A null text counts as empty.
     """
@@ -92,7 +92,7 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[
         data = np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)
         row = 0
         while row < len(texts):
-            end = max(row + 1, int(np.searchsorted(bounds, bounds[row] + SLICE_BYTES, "right")) - 1)
+            end = max(row + 1, int(np.searchsorted(bounds, bounds[row] + slice_bytes, "right")) - 1)
             end = min(end, len(texts))
             yield batch.slice(row, end - row), data[bounds[row] : bounds[end]], bounds[row : end + 1] - bounds[row]
             row = end
@@ -101,7 +101,7 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[
 def _grow_powers(size: int) -> None:
     global _powers, _inverse
     if len(_powers) < size:
-        size = max(size, SLICE_BYTES + 1)
+        size = max(size, 1 << (size - 1).bit_length())
         for name, base in (("_powers", _BASE), ("_inverse", pow(_BASE, -1, 1 << 64))):
             steps = np.full(size, base, np.uint64)
             steps[0] = 1
@@ -159,7 +159,7 @@ def gram_starts(found: Words, length: int) -> np.ndarray:
     return inside
 
 
-def map_texts(docs: DataFrame, compute: Callable[[np.ndarray, np.ndarray], list[pa.Array]], added: str, keep: list[str] | None = None, column: str = "text") -> DataFrame:
+def map_texts(docs: DataFrame, compute: Callable[[np.ndarray, np.ndarray], list[pa.Array]], added: str, keep: list[str] | None = None, column: str = "text", slice_bytes: int = SLICE_BYTES) -> DataFrame:
     """Adds columns that `compute` makes from the bytes of the texts and each text's bounds.
 
     docs: any columns. added: DDL of the new columns, in the order that compute returns them; they replace
@@ -171,7 +171,7 @@ def map_texts(docs: DataFrame, compute: Callable[[np.ndarray, np.ndarray], list[
     schema = StructType([docs.schema[c] for c in kept] + new.fields)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, data, bounds in slices(batches, column):
+        for rows, data, bounds in slices(batches, column, slice_bytes):
             yield pa.RecordBatch.from_arrays([rows.column(c) for c in kept] + compute(data, bounds), names=schema.names)
 
     return docs.select(*dict.fromkeys([*kept, column])).mapInArrow(run, schema)
