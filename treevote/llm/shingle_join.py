@@ -127,25 +127,30 @@ def _sketch(mixed: np.ndarray, flags: int) -> bytes:
 
 
 def _describe(order: _Order, data: np.ndarray, bounds: np.ndarray) -> list[pa.Array]:
-    """Per text: key, size and sketch of its set, and its part of the index (once for equal sets)."""
+    """Per text: key, size and sketch of its set."""
     sets = order.sets(data, bounds)
     sizes = np.array([len(s) for s in sets])
     mixed = mix(np.concatenate(sets))
     total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed, dtype=np.uint64)])
     ends = np.cumsum(sizes)
     keys = mix(total[ends] - total[ends - sizes] + sizes.astype(np.uint64))
-    listed = np.zeros(len(sets), bool)
-    listed[np.unique(keys, return_index=True)[1]] = True
-    parts = [_entries(s) if new else s[:0] for s, new in zip(sets, listed.tolist(), strict=True)]
-    offsets = np.cumsum([0, *map(len, parts)]).astype(np.int32)
     return [
         pa.array(keys.view(np.int64), mask=sizes == 0),
         pa.array(sizes.astype(np.int64)),
         pa.array([_sketch(mixed[end - size : end], flags) for size, end, flags in zip(sizes.tolist(), ends.tolist(), _sketch_flags(sizes).tolist(), strict=True)], pa.binary()),
-        pa.ListArray.from_arrays(offsets, _long(np.concatenate(parts))),
     ]
 
 
+def _index(order: _Order, data: np.ndarray, bounds: np.ndarray) -> list[pa.Array]:
+    """Per text: key of its set and the set's entries of the index, once for equal sets."""
+    sets = order.sets(data, bounds)
+    keys = _keys(sets)
+    new = np.zeros(len(sets), bool)
+    new[np.unique(keys.to_numpy(), return_index=True)[1]] = True
+    parts = [_entries(s) if first else s[:0] for s, first in zip(sets, new.tolist(), strict=True)]
+    return [keys, pa.ListArray.from_arrays(np.cumsum([0, *map(len, parts)]).astype(np.int32), _long(np.concatenate(parts)))]
+
+
 class _Sketches:
     """Sets by number, with their sizes and sketches."""
 
@@ -446,13 +451,15 @@ def link_documents(docs: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     order = _Order(_frequent_shingles(docs))
-    described = map_texts(docs, lambda data, bounds: _describe(order, data, bounds), "set long, n_shingles long, sketch binary, part array<long>", ["doc_id"], slice_bytes=_SLICE_BYTES)
+    described = map_texts(docs, lambda data, bounds: _describe(order, data, bounds), "set long, n_shingles long, sketch binary", ["doc_id"], slice_bytes=_SLICE_BYTES)
     described = _stored(described)
     listed = described.where("set is not null")
     sets = _stored(listed.where("doc_id is not null").groupBy("set").agg(F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("size"), F.first("sketch").alias("sketch")))
 
     token = F.shiftright("entry", _SIZE_BITS)
-    index = listed.select(F.explode("part").alias("entry"), "set").repartition(token).sortWithinPartitions("entry", "set")
+    # Hashing the texts again takes less than keeping the entries, which are as large as the texts.
+    entries = map_texts(docs, lambda data, bounds: _index(order, data, bounds), "set long, part array<long>", [], slice_bytes=_SLICE_BYTES)
+    index = entries.select(F.explode("part").alias("entry"), "set").repartition(token).sortWithinPartitions("entry", "set")
     lists = _stored(index.select(token.alias("token"), "entry", "set").mapInArrow(lambda batches: _to_lists(batches, block_rows), "list long, part long, set long").distinct())
 
     first = _stored(_near_leaders(lists, sets))
