@@ -141,10 +141,11 @@ def test_packed_ids_are_those_of_the_tokenizer(spark, docs):
 
     folder = os.environ["TOKENIZER_DIR"]
     plain = tokenizers.Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-    plain.encode_special_tokens = True
+    end_inside = (1000, "a <|endoftext|> b<|endoftext|>")
+    docs = docs.unionByName(spark.createDataFrame([(*end_inside, "x")], SCHEMA))
     rows = packing.pack(docs, os.path.join(folder, "byte_bpe_50k.tiktoken")).where("doc_id is not null").collect()
     ids = defaultdict(list)
     for row in sorted(rows, key=lambda r: (r.doc_id, r.start)):
         assert row.start == len(ids[row.doc_id]) and row.score == "x"
         ids[row.doc_id] += struct.unpack(f"<{row.length}I", row.ids)
-    assert dict(ids) == {i: [*plain.encode(t or "", add_special_tokens=False).ids, 0] for i, t in enumerate(TEXTS)}
+    assert dict(ids) == {i: [*plain.encode(t or "", add_special_tokens=False).ids, 0] for i, t in [*enumerate(TEXTS), end_inside]}

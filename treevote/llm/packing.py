@@ -17,15 +17,16 @@ from treevote.llm.text_batches import slices
 
 #: How a byte-level vocabulary splits text before it merges bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+END_OF_TEXT = "<|endoftext|>"
 PIECES = "start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
 @functools.cache
 def tokenizer(path: str) -> tiktoken.Encoding:
-    """The byte-level tokenizer of a rank file; strings of special tokens are ordinary text."""
+    """The byte-level tokenizer of a rank file. END_OF_TEXT in a text is one token, whose id follows the ranks."""
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
 
 
 def balance(sizes: list[int], capacity: int, linear: float = 1.0, quadratic: float = 1 / 1024) -> list[tuple[int, int, int, int, int]]:
@@ -76,7 +77,7 @@ def pack(docs: DataFrame, ranks: str, keep: list[str] | None = None, capacity: i
         encode = tokenizer(ranks).encode_to_numpy
         next_id = TaskContext.get().partitionId() << 40
         for rows, _, _ in slices(batches):
-            ids = [np.append(encode(text or "", allowed_special=set(), disallowed_special=()), end_id).astype("<u4") for text in rows.column("text").to_pylist()]
+            ids = [np.append(encode(text or "", allowed_special="all"), end_id).astype("<u4") for text in rows.column("text").to_pylist()]
             pieces = balance([len(x) for x in ids], capacity)
             document, start, length, sequence, offset = np.array(pieces, np.int64).T
             cut = [ids[d][s : s + n].tobytes() for d, s, n, _, _ in pieces]
