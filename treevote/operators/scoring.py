@@ -78,7 +78,8 @@ def member_probabilities(
         return rows.withColumn(key, F.lit(None).cast("bigint")).withColumn(
             "probs", F.array().cast("array<double>")
         ).limit(0)
-    paired = rows.withColumn(key, F.explode(F.array(*[F.lit(k) for k in keys])))
+    all_keys = F.explode(F.array(*[F.lit(k).cast(ens.schema[key].dataType) for k in keys]))
+    paired = rows.withColumn(key, all_keys)
     if (stats["nodes"] or 0) * _NODE_BYTES <= broadcast_limit:
         return (
             paired.join(F.broadcast(ens), key)
@@ -89,7 +90,7 @@ def member_probabilities(
     per_member = with_depth(models).select(key, "model_id", "depth", "nodes")
     keyed = rows.withColumn("_rid", F.monotonically_increasing_id())
     scored = (
-        keyed.withColumn(key, F.explode(F.array(*[F.lit(k) for k in keys])))
+        keyed.withColumn(key, all_keys)
         .join(per_member, key)
         .withColumn("_p", tree_probability(F.col("nodes"), F.col(features), F.col("depth")))
         .groupBy("_rid", key)
