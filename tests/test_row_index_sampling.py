@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from treevote.operators import sampling
-from treevote.operators.row_index import with_dense_index
+from treevote.operators.row_index import with_dense_index, with_key_blocks
 from treevote.sources.collisions import load_examples
 
 
@@ -18,6 +18,16 @@ def test_dense_index_over_many_blocks(spark):
     assert {r["event_id"]: r["row_id"] for r in got} == expect
 
 
+def test_outlying_keys_leave_blocks_even(spark):
+    ids = [*range(0, 3000, 3), 2**62, 2**62 + 1, -(2**62)]
+    df = spark.createDataFrame([(i,) for i in ids], "event_id bigint").repartition(5)
+    sizes = [r["count"] for r in with_key_blocks(df, "event_id", "block", block_rows=100).groupBy("block").count().collect()]
+    assert len(sizes) == 11 and max(sizes) < 150
+    got = {r["event_id"]: r["row_id"] for r in with_dense_index(df, "event_id", block_rows=100).collect()}
+    assert got == {v: i for i, v in enumerate(sorted(ids))}
+    assert with_dense_index(df.limit(0), "event_id").count() == 0
+
+
 def test_disjoint_shards_differ_by_at_most_one(spark):
     df = spark.range(10).withColumnRenamed("id", "row_id")
     sizes = sorted(r["count"] for r in sampling.assign_disjoint(df, 3).groupBy("model_id").count().collect())

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import math
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -47,6 +48,24 @@ def with_block_index(
     )
 
 
+def with_key_blocks(df: DataFrame, key: str, out_col: str, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+    """Adds the number of a row's block: ranges of an integer key that hold about ``block_rows`` rows each.
+
+    The borders are quantiles of the key, so outlying keys and gaps do not make blocks uneven.
+    """
+    blocks = math.ceil(df.count() / block_rows)
+    borders = []
+    if blocks > 1:
+        shares = [i / blocks for i in range(1, blocks)]
+        borders = df.agg(F.percentile_approx(key, shares, 10 * blocks)).first()[0] or []
+    splits = sorted({float(b) for b in borders})
+    if not splits:
+        return df.withColumn(out_col, F.lit(0))
+    bucketizer = Bucketizer(splits=[-math.inf, *splits, math.inf], inputCol="_key", outputCol="_bucket", handleInvalid="keep")
+    found = bucketizer.transform(df.withColumn("_key", F.col(key).cast("double")))
+    return found.withColumn(out_col, F.col("_bucket").cast("int")).drop("_key", "_bucket")
+
+
 def with_dense_index(
     df: DataFrame,
     order_col: str,
@@ -55,16 +74,7 @@ def with_dense_index(
 ) -> DataFrame:
     """0-based rank of a unique integer ``order_col``.
 
-    Blocks are equal-width ranges of the key, sized from its range and count so
-    that a block holds about ``block_rows`` rows when keys are spread evenly.
+    Blocks are ranges of the key that hold about ``block_rows`` rows each.
     """
-    stats = df.agg(
-        F.min(order_col).alias("lo"), F.max(order_col).alias("hi"), F.count(F.lit(1)).alias("n")
-    ).first()
-    if stats is None or stats["n"] == 0:
-        return df.withColumn(out_col, F.lit(None).cast("bigint"))
-    lo, hi, n = int(stats["lo"]), int(stats["hi"]), int(stats["n"])
-    blocks = max(1, math.ceil(n / block_rows))
-    width = max(1, (hi - lo) // blocks + 1)
-    block = F.expr(f"(`{order_col}` - CAST({lo} AS BIGINT)) div CAST({width} AS BIGINT)")
-    return with_block_index(df, [block], [order_col], out_col)
+    keyed = with_key_blocks(df, order_col, "_range", block_rows)
+    return with_block_index(keyed, [F.col("_range")], [order_col], out_col).drop("_range")

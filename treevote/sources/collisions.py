@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from treevote.operators.row_index import DEFAULT_BLOCK_ROWS, with_block_index
+from treevote.operators.row_index import DEFAULT_BLOCK_ROWS, with_block_index, with_key_blocks
 from treevote.schema import FEATURES
 
 TEST_FRACTION = 0.1
@@ -46,19 +46,6 @@ def rejection_reason(features: list[str] = FEATURES) -> Column:
     )
 
 
-def _id_blocks(raw: DataFrame, block_rows: int) -> Column:
-    """Equal-width ranges of event_id holding about ``block_rows`` rows each."""
-    stats = raw.agg(
-        F.min("event_id").alias("lo"), F.max("event_id").alias("hi"), F.count(F.lit(1)).alias("n")
-    ).first()
-    lo = int(stats["lo"] or 0)
-    hi = int(stats["hi"] or 0)
-    n = int(stats["n"] or 0)
-    blocks = max(1, math.ceil(n / block_rows))
-    width = max(1, (hi - lo) // blocks + 1)
-    return F.expr(f"(event_id - CAST({lo} AS BIGINT)) div CAST({width} AS BIGINT)")
-
-
 def distinct_rows(raw: DataFrame) -> DataFrame:
     """Drop exact repeats. Rows equal in event_id are copies of one row."""
     return raw.dropDuplicates(["event_id"])
@@ -76,7 +63,7 @@ def quarantine(raw: DataFrame, features: list[str] = FEATURES) -> DataFrame:
 
 def numbered_rows(raw: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
     """Every distinct row with ``row_id``, the rank of its event_id."""
-    keyed = raw.withColumn("_b", _id_blocks(raw, block_rows)).repartition("_b")
+    keyed = with_key_blocks(raw, "event_id", "_b", block_rows).repartition("_b")
     distinct = keyed.dropDuplicates(["_b", "event_id"])
     return with_block_index(distinct, [F.col("_b")], ["event_id"], "row_id").drop("_b")
 
@@ -92,7 +79,7 @@ def numbered_examples(
     hash-partitioned once by a range block of event_id, which serves the
     de-duplication, the block counts and the in-block ranking.
     """
-    keyed = raw.withColumn("_b", _id_blocks(raw, block_rows)).repartition("_b")
+    keyed = with_key_blocks(raw, "event_id", "_b", block_rows).repartition("_b")
     valid = (
         keyed.dropDuplicates(["_b", "event_id"])
         .where(rejection_reason(features).isNull())
