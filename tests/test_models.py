@@ -44,3 +44,10 @@ def test_shape_and_importance(spark):
     imp = {r["feature"]: r for r in model_checks.feature_importance(df).collect()}
     assert imp[0]["splits"] == 2 and imp[1]["splits"] == 1
     assert abs(sum(r["share"] for r in imp.values()) - 1.0) < 1e-12
+
+
+def test_config_ids_keep_their_type(spark, small_dir):
+    from treevote.jobs import models, training
+
+    for job in (models.member_probabilities, models.score_holdout, training.train_configured_ensembles):
+        assert dict(job(spark, small_dir).dtypes)["config_id"] == "bigint"
