@@ -69,6 +69,27 @@ def test_line_field_separates_menus_from_prose(labelled):
     assert {r.doc_id < 100 for r in kept if r.kept} == {True} and sum(r.kept for r in kept) == 60
 
 
+def test_line_field_marks_the_menu_around_an_article(spark, labelled):
+    docs, labels = labelled
+    field = line_crf.train(docs, labels)
+    menu, prose = "home | about | links | shop", "the cat sat on the mat and looked at the rain for a while."
+    pages = [[menu] * 3 + [prose] * 4 + [menu.upper()] * 2, [prose] * 3, [menu] * 3, [prose, menu, menu, menu]]
+    pages = [[f"{k} {line}" if line == menu else f"Here {k} {line}" for k, line in enumerate(page)] for page in pages]
+    frame = spark.createDataFrame([(i, "\n".join(page)) for i, page in enumerate(pages)], "doc_id long, text string")
+    share = {r.doc_id: r.content_share for r in line_crf.mark_lines(frame, field).collect()}
+    for i, page in enumerate(pages):
+        content = [len(line.split()) * line.startswith("Here") * ("|" not in line) for line in page]
+        assert share[i] == pytest.approx(sum(content) / sum(len(line.split()) for line in page))
+
+
+def test_joined_pieces_hold_every_line_once():
+    first = np.array([0, 5, 5, 6, 30])
+    order, begin = line_crf.join_pieces(first)
+    assert sorted(order.tolist()) == list(range(30)) and begin[0] == 0 and begin[-1] == 30 and (np.diff(begin) > 0).all()
+    order, begin = line_crf.join_pieces(np.array([0, 0]))
+    assert len(order) == 0 and begin[-1] == 0
+
+
 def test_byte_network_separates_menus_from_prose(labelled, docs):
     train, labels = labelled
     net = quality_cnn.train(train, labels)

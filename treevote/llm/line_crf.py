@@ -175,12 +175,27 @@ def fit(features: np.ndarray, first: np.ndarray, labels: np.ndarray, rounds: int
     return LineField(value[:-4], value[-4:].reshape(2, 2))
 
 
+def join_pieces(first: np.ndarray, piece_lines: int = 4, pieces: int = 4, seed: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """Cuts texts into pieces of some lines and joins pieces of different texts: the order of the lines, and first as in fit.
+
+    first: index of each text's first line. A piece has piece_lines lines on average and a new text that many pieces.
+    """
+    draw, n = np.random.default_rng(seed), int(first[-1])
+    cut = draw.random(n) < 1 / piece_lines
+    cut[first[:-1][first[:-1] < n]] = True
+    piece = np.cumsum(cut) - 1
+    order = np.argsort(draw.permutation(int(cut.sum()))[piece], kind="stable")
+    starts = np.flatnonzero(cut[order])
+    return order, np.concatenate([starts[:1], starts[1:][draw.random(max(0, len(starts) - 1)) < 1 / pieces], [n]])
+
+
 def train(docs: DataFrame, labels: DataFrame, max_docs: int = 3000, max_bytes: int = 16_384) -> LineField:
     """Fits the field on at most max_docs labelled documents of at most max_bytes each.
 
-    docs: doc_id, text. labels: doc_id, quality (0 or 1, others are left out). All lines of a good document
-    count as content and all of a poor one as boilerplate. Both kinds get half of the sample, so that the many
-    good documents don't hide the poor ones. Without both kinds, every line is content.
+    docs: doc_id, text. labels: doc_id, quality (0 or 1, others are left out). Lines of good documents count as
+    content and those of poor ones as boilerplate. The field learns from texts joined of pieces of both, as pages
+    are of articles and menus, so it sees where one kind follows the other. Both kinds get half of the sample, so
+    that the many good documents don't hide the poor ones. Without both kinds, every line is content.
     """
     usable = labels.where("quality in (0, 1) and doc_id is not null").select("doc_id", "quality").distinct()
     halves = [usable.where(F.col("quality") == k).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_docs // 2) for k in (0, 1)]
@@ -192,7 +207,8 @@ def train(docs: DataFrame, labels: DataFrame, max_docs: int = 3000, max_bytes: i
     kinds = np.repeat(np.array([r.quality == 1 for r in rows], bool), np.diff(lines.first))
     if len(set(kinds.tolist())) < 2:
         return LineField(np.eye(1, lines.features.shape[1])[0], np.zeros((2, 2)))
-    return fit(lines.features, lines.first, kinds)
+    order, first = join_pieces(lines.first)
+    return fit(lines.features[order], first, kinds[order])
 
 
 def mark_lines(docs: DataFrame, field: LineField, keep: list[str] | None = None) -> DataFrame:

@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 #: Payloads under this many bytes are always written out.
 MIN_REVISIT_BYTES = 1000
 CHUNK_BYTES = 1 << 20
+#: A task begins a new archive once the last one has this size. Each archive is read by one task.
+ARCHIVE_BYTES = 1 << 28
 CHUNKS = (
     "file string, position long, record_type string, page_id long, refers_to long, uri string, "
     "chunk long, last boolean, payload binary, bytes_so_far long, digest_so_far string"
@@ -51,11 +53,10 @@ def plan_records(pages: DataFrame) -> DataFrame:
     )
 
 
-def _record(row: dict) -> bytes:
-    """A WARC record; a revisit has the HTTP header of its page, and so its length, but no payload."""
-    payload = (row["html"] or "").encode()
-    http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
-    block = http if row["record_type"] == "revisit" else http + payload
+def _header(row: dict, payload_bytes: int) -> bytes:
+    """A WARC record up to its payload; a revisit has the HTTP header of its page, and so its length, but no payload."""
+    http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {payload_bytes}\r\n\r\n"
+    revisit = row["record_type"] == "revisit"
     fields = {
         "WARC-Type": row["record_type"],
         "WARC-Record-ID": f"<urn:page:{'' if row['page_id'] is None else row['page_id']}>",
@@ -63,36 +64,53 @@ def _record(row: dict) -> bytes:
         "WARC-Date": "1970-01-01T00:00:00Z",
         "WARC-Payload-Digest": f"sha1:{row['digest']}",
         "Content-Type": "application/http;msgtype=response",
-        "Content-Length": len(block),
+        "Content-Length": len(http) + (0 if revisit else payload_bytes),
     }
-    if row["record_type"] == "revisit":
+    if revisit:
         fields |= {"WARC-Refers-To": f"<urn:page:{row['refers_to']}>", "WARC-Profile": "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"}
-    return "".join(["WARC/1.1\r\n", *(f"{k}: {v}\r\n" for k, v in fields.items()), "\r\n"]).encode() + block + b"\r\n\r\n"
+    return "".join(["WARC/1.1\r\n", *(f"{k}: {v}\r\n" for k, v in fields.items()), "\r\n", http]).encode()
 
 
-def write_archives(planned: DataFrame, folder: str) -> DataFrame:
+def _write_record(out: BinaryIO, row: dict, payload: memoryview) -> int:
+    """Compresses a record as a gzip member of its own, one piece of the payload at a time; returns the member's size."""
+    pack = zlib.compressobj(3, zlib.DEFLATED, 31)
+    size = out.write(pack.compress(_header(row, len(payload))))
+    if row["record_type"] != "revisit":
+        for at in range(0, len(payload), CHUNK_BYTES):
+            size += out.write(pack.compress(payload[at : at + CHUNK_BYTES]))
+    return size + out.write(pack.compress(b"\r\n\r\n") + pack.flush())
+
+
+def write_archives(planned: DataFrame, folder: str, archive_bytes: int = ARCHIVE_BYTES) -> DataFrame:
     """Writes the records of plan_records and returns the paths of the archives (column file).
 
-    folder: a new folder on storage that all executors share. Every attempt of a task writes a file of its own and
-    only the files of those that succeeded are listed, in a table beside them; after a lost executor nothing is
-    listed twice.
+    folder: a new folder on storage that all executors share; without a scheme it lies on Spark's default file system.
+    Every attempt of a task writes files of its own and only the files of those that succeeded are listed, in a table
+    beside them; after a lost executor nothing is listed twice. Payloads go from Spark's batches to the archive
+    without a copy of the whole.
     """
+    spark: SparkSession = planned.sparkSession
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    system = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    system.mkdirs(path)
+    target = system.makeQualified(path).toString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        path, out = f"{folder}/{uuid.uuid4().hex}.warc.gz", None
+        paths, out, size = [], None, 0
         for rows in batches:
-            for row in rows.to_pylist():
+            html = rows.column("html")
+            for place, row in enumerate(rows.drop_columns(["html"]).to_pylist()):
                 if out is None:
-                    out = _open(path, write=True)
-                pack = zlib.compressobj(3, zlib.DEFLATED, 31)
-                out.write(pack.compress(_record(row)) + pack.flush())
+                    paths.append(f"{target}/{uuid.uuid4().hex}.warc.gz")
+                    out, size = _open(paths[-1], write=True), 0
+                size += _write_record(out, row, memoryview(html[place].as_buffer() or b""))
+                if size >= archive_bytes:
+                    out.close()
+                    out = None
         if out is not None:
             out.close()
-            yield pa.RecordBatch.from_arrays([pa.array([path])], names=["file"])
+        yield pa.RecordBatch.from_arrays([pa.array(paths, pa.string())], names=["file"])
 
-    spark: SparkSession = planned.sparkSession
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
-    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(path)
     planned.mapInArrow(run, "file string").write.parquet(f"{folder}/files")
     return spark.read.schema("file string").parquet(f"{folder}/files")
 
@@ -171,8 +189,9 @@ def _chunks(path: str, chunk_bytes: int) -> Iterator[tuple]:
 def read_chunks(files: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """The chunk table of archives (column file), with the columns of CHUNKS.
 
-    Chunks have at most chunk_bytes and those of a record are in order; the `last` one has the size and digest of the whole payload. A revisit is one
-    chunk without bytes that has the size and digest of the payload it stands for.
+    Chunks have at most chunk_bytes and those of a record are in order; the `last` one has the size and digest of the
+    whole payload. A revisit is one chunk without bytes that has the size and digest of the payload it stands for.
+    There are as many tasks as archives.
     """
     names = [c.split()[0] for c in CHUNKS.split(", ")]
     kinds = {"string": pa.string(), "long": pa.int64(), "boolean": pa.bool_(), "binary": pa.binary()}
@@ -194,4 +213,5 @@ def read_chunks(files: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
         if waiting:
             yield batch(waiting)
 
-    return files.repartition("file").mapInArrow(run, CHUNKS)
+    # With a stated number, Spark doesn't merge the tasks of a list that is short but stands for much data.
+    return files.repartitionByRange(max(1, files.count()), "file").mapInArrow(run, CHUNKS)
