@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from treevote.jobs.models import FEED_CONFIG_ID
+from treevote.operators import drift
 from treevote.session import new_output_dir, read_table
-from treevote.sources import tree_models
+from treevote.sources import collisions, tree_models
 from treevote.streaming import feed
 
 
@@ -50,3 +51,9 @@ def feed_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_feed_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct events per site, exact for small counts."""
     return feed.approx_distinct_events(read_table(spark, data_dir, "detector_feed"))
+
+
+def feed_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each site's events have moved from the training examples, by feature, to know when to train again."""
+    events = feed.first_valid_events(read_table(spark, data_dir, "detector_feed"))
+    return drift.feature_drift(events, collisions.examples(read_table(spark, data_dir, "collisions")), by="site")

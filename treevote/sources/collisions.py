@@ -61,6 +61,12 @@ def quarantine(raw: DataFrame, features: list[str] = FEATURES) -> DataFrame:
     )
 
 
+def examples(raw: DataFrame, features: list[str] = FEATURES) -> DataFrame:
+    """Packed features and label of all examples, without the cost of numbering them."""
+    valid = distinct_rows(raw).where(rejection_reason(features).isNull())
+    return valid.select(F.array(*[F.col(f).cast("double") for f in features]).alias("features"), F.col("label").cast("int").alias("label"))
+
+
 def numbered_rows(raw: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
     """Every distinct row with ``row_id``, the rank of its event_id."""
     keyed = with_key_blocks(raw, "event_id", "_b", block_rows).repartition("_b")
