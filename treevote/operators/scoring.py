@@ -1,11 +1,11 @@
 """Scoring rows with stored ensembles.
 
 An ensemble is the list of its members' node arrays in ``model_id`` order.
-The ensemble table is small (members x nodes) and is broadcast after its size
-is checked; test rows never move. Each row is paired with each ensemble it is
-scored by, which is exactly the output asked for (one row per ensemble and
-row), and every member's probability is computed by a JVM-side routing loop.
-Beyond the broadcast limit members are joined one by one instead.
+The ensemble table is small (members x nodes) and is broadcast in blocks of a
+checked size, mostly one; test rows never move. Each row is paired with each
+ensemble it is scored by, which is exactly the output asked for (one row per
+ensemble and row), and every member's probability is computed by a JVM-side
+routing loop.
 """
 
 from __future__ import annotations
@@ -22,9 +22,9 @@ from treevote.functions.aggregation import (
     votes,
 )
 from treevote.functions.trees import tree_depth, tree_probability
-from treevote.session import work_dir
+from treevote.session import new_output_dir, work_dir
 
-# Largest model table (in bytes, estimated from its node count) that is broadcast.
+# Largest part of a model table (in bytes, estimated from its node count) that is broadcast at once.
 BROADCAST_LIMIT_BYTES = 256 << 20
 _NODE_BYTES = 48
 
@@ -54,6 +54,22 @@ def _probs(members_col: str, features: str):
     )
 
 
+def _member_blocks(sizes: list[list[int]], most: int) -> list[tuple[int, int, bool]]:
+    """Ranges (first, end) of member places with at most so many nodes over all ensembles, and whether they keep to it.
+
+    sizes: nodes of each ensemble's members. Only a range of a single place can have more.
+    """
+    longest = max(map(len, sizes))
+    totals = [sum(s[place] for s in sizes if place < len(s)) for place in range(longest)]
+    blocks, first, held = [], 0, 0
+    for place, total in enumerate(totals):
+        if place > first and held + total > most:
+            blocks.append((first, place, held <= most))
+            first, held = place, 0
+        held += total
+    return [*blocks, (first, longest, held <= most)]
+
+
 def member_probabilities(
     rows: DataFrame,
     models: DataFrame,
@@ -63,42 +79,32 @@ def member_probabilities(
 ) -> DataFrame:
     """Rows paired with every ensemble of ``models``: adds ``key`` and ``probs``.
 
-    ``probs`` holds each member's P(label = 1) in ``model_id`` order.
+    ``probs`` holds each member's P(label = 1) in ``model_id`` order. A model
+    table above the limit is broadcast one block of members after another; the
+    rows are written to the work folder in between, so that an executor holds
+    one block at a time.
     """
     # The ensemble table is small but costly to build (grouping, tree depths);
-    # it is read twice below, so it is materialised once.
+    # it is read at least twice below, so it is materialised once.
     work_dir(rows.sparkSession)
     ens = ensembles(models, key).checkpoint(eager=True)
-    stats = ens.select(
-        F.collect_list(key).alias("keys"),
-        F.sum(F.aggregate(F.col("members"), F.lit(0), lambda a, m: a + F.size(m.getField("nodes")))).alias("nodes"),
-    ).first()
-    keys = sorted(stats["keys"] or [])
+    found = ens.select(key, F.transform("members", lambda m: F.size(m.getField("nodes"))).alias("sizes")).collect()
+    keys = sorted(r[key] for r in found if r[key] is not None)
     if not keys:
         return rows.withColumn(key, F.lit(None).cast("bigint")).withColumn(
             "probs", F.array().cast("array<double>")
         ).limit(0)
-    all_keys = F.explode(F.array(*[F.lit(k).cast(ens.schema[key].dataType) for k in keys]))
-    paired = rows.withColumn(key, all_keys)
-    if (stats["nodes"] or 0) * _NODE_BYTES <= broadcast_limit:
-        return (
-            paired.join(F.broadcast(ens), key)
-            .withColumn("probs", _probs("members", features))
-            .drop("members")
-        )
-    # Too large to broadcast: score member by member, then regroup per row.
-    per_member = with_depth(models).select(key, "model_id", "depth", "nodes")
-    keyed = rows.withColumn("_rid", F.monotonically_increasing_id())
-    scored = (
-        keyed.withColumn(key, all_keys)
-        .join(per_member, key)
-        .withColumn("_p", tree_probability(F.col("nodes"), F.col(features), F.col("depth")))
-        .groupBy("_rid", key)
-        .agg(F.array_sort(F.collect_list(F.struct("model_id", "_p"))).alias("_ps"))
-        .withColumn("probs", F.transform("_ps", lambda s: s.getField("_p")))
-        .drop("_ps")
-    )
-    return keyed.join(scored, "_rid").drop("_rid")
+    scored = rows.withColumn(key, F.explode(F.array(*[F.lit(k).cast(ens.schema[key].dataType) for k in keys])))
+    for number, (first, end, fits) in enumerate(_member_blocks([r["sizes"] for r in found], broadcast_limit // _NODE_BYTES)):
+        block = ens.withColumn("members", F.slice("members", first + 1, end - first))
+        probs = _probs("members", features)
+        if number:
+            path = new_output_dir(rows.sparkSession, "member_scores")
+            scored.write.parquet(path)
+            scored = rows.sparkSession.read.schema(scored.schema).parquet(path)
+            probs = F.concat("probs", probs)
+        scored = scored.join(F.broadcast(block) if fits else block, key).withColumn("probs", probs).drop("members")
+    return scored
 
 
 def aggregate_scores(df: DataFrame, aggregation: str | None = None, agg_col: str = "aggregation") -> DataFrame:
