@@ -21,15 +21,15 @@ from treevote.session import new_output_dir
 
 SHINGLE = 5
 #: Flags of a set's sketch, at least. Two sets differ in at least as many shingles as their sketches do in flags.
-SKETCH_BITS = 1024
+SKETCH_BITS = 512
 #: Shingles, by frequency, that stand last in the order of the index.
 FREQUENT = 100_000
 _KEY_BITS = 1 << 24
 #: Lowest bits of an index entry: the set's size, as far as it fits, and whether the shingle comes late in the set.
 _SIZE_BITS = 23
 _SHORT_LIST = 64
-#: Lists of so few sets are compared completely at once, and need no second look.
-_TINY_LIST = 8
+#: Short lists with so few pairs for each set give all of them at once, and need no second look.
+_FEW_PAIRS = 4
 #: Longer lists are cut into blocks of so many sets, each of which takes over some of the one before.
 BLOCK_ROWS = 1 << 14
 _SHARED = 64
@@ -258,24 +258,26 @@ def _closest_of(row: np.ndarray, found: np.ndarray) -> np.ndarray:
     return found[:, order[np.unique(row[order], return_index=True)[1]]]
 
 
-def _in_short_lists(part: np.ndarray, sketches: _Sketches, rows: np.ndarray, every: bool) -> np.ndarray:
+def _in_short_lists(part: np.ndarray, sketches: _Sketches, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Pairs that may link in many short lists at once: rows at distance 1, then 2, and so on.
 
-    every: all such pairs. Otherwise each row with the closest one that stands before it in its list.
+    First all pairs of the lists that have few of them. Then, for the other lists, each row with the closest one that stands
+    before it.
     """
     ends = np.searchsorted(part, part[rows], "right")
-    pairs, later = [np.zeros((3, 0), np.int64)], [np.zeros(0, np.int64)]
+    pairs = [np.zeros((3, 0), np.int64)]
     for distance in range(1, _SHORT_LIST):
         inside = rows + distance < ends
         rows, ends = rows[inside], ends[inside]
         if not len(rows):
             break
-        a = rows[sketches.alike(rows, rows + distance)]
-        found = sketches.near(a, a + distance)
-        pairs.append(found)
-        later.append(np.maximum(found[0], found[1]))
+        alike = sketches.alike(rows, rows + distance)
+        pairs.append(sketches.near(rows[alike], rows[alike] + distance))
     found = np.concatenate(pairs, axis=1)
-    return found if every else _closest_of(np.concatenate(later), found)
+    first, end = (np.searchsorted(part, part[found[0]], side) for side in ("left", "right"))
+    few = np.bincount(first, minlength=len(part))[first] <= _FEW_PAIRS * (end - first)
+    rest = found[:, ~few]
+    return found[:, few], _closest_of(np.maximum(rest[0], rest[1]), rest)
 
 
 def _to_leaders(sketches: _Sketches, first: int, end: int) -> Iterator[np.ndarray]:
@@ -312,8 +314,8 @@ def _named(key: np.ndarray, pairs: np.ndarray) -> np.ndarray:
 def _near_leaders(lists: DataFrame, sets: DataFrame) -> DataFrame:
     """Pairs of sets (a < b) that may link, with their list and how far their sketches differ.
 
-    Tiny lists give all such pairs and name no list, as nothing is left to find there. In the others each set is paired
-    with one leader.
+    Short lists with few such pairs give them all and name no list, as nothing is left to find there. In the others each set
+    is paired with one leader.
     """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -321,9 +323,8 @@ def _near_leaders(lists: DataFrame, sets: DataFrame) -> DataFrame:
             sketches = _Sketches(size, raw)
             edges = np.concatenate([[0], np.flatnonzero(part[1:] != part[:-1]) + 1, [len(part)]])
             lengths = np.repeat(np.diff(edges), np.diff(edges))
-            found = [_in_short_lists(part, sketches, np.flatnonzero(lengths <= _TINY_LIST), every=True)]
+            found = list(_in_short_lists(part, sketches, np.flatnonzero(lengths <= _SHORT_LIST)))
             settled = found[0].shape[1]
-            found.append(_in_short_lists(part, sketches, np.flatnonzero((lengths > _TINY_LIST) & (lengths <= _SHORT_LIST)), every=False))
             for first in edges[:-1][lengths[edges[:-1]] > _SHORT_LIST].tolist():
                 found.extend(_to_leaders(sketches, first, first + int(lengths[first])))
             found = np.concatenate(found, axis=1)
