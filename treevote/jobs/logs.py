@@ -54,3 +54,8 @@ def ensemble_vs_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Best ensemble AUC of each series against its random forest baseline."""
     logs = _logs(spark, data_dir)
     return sweep_reports.ensemble_vs_forest(sweep_logs.parse_results(logs), sweep_logs.parse_baselines(logs))
+
+
+def sweep_result_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spread of each configuration's AUC over a series' runs on different cluster sizes."""
+    return sweep_reports.stability(sweep_logs.parse_results(_logs(spark, data_dir)))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from treevote.functions.aggregation import mean_score, vote_score, votes
 from treevote.operators import metrics, scoring
+from treevote.operators.selection import select_members
 from treevote.session import read_table
 from treevote.sources import configs as cfg
 from treevote.sources import member_scores as ms
@@ -115,3 +116,10 @@ def prefix_vote_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("config_id", F.explode(F.filter(F.array(*[F.lit(k) for k in PREFIX_SIZES]), lambda k: k <= F.col("num_models"))).alias("k"))
     )
     return metrics.evaluate(sliced, by=["config_id", "k"], groups=groups)
+
+
+def select_ensemble_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The members of each ensemble in the order in which they help the vote, chosen on even rows and tested on odd ones."""
+    scores, configs = _raw(spark, data_dir)
+    usable = ms.clean(scores.where(F.col("label").isin(0, 1)), configs)
+    return select_members(usable.withColumn("chooses", F.col("row_id") % 2 == 0))
