@@ -123,3 +123,10 @@ def select_ensemble_members(spark: SparkSession, data_dir: str) -> DataFrame:
     scores, configs = _raw(spark, data_dir)
     usable = ms.clean(scores.where(F.col("label").isin(0, 1)), configs)
     return select_members(usable.withColumn("chooses", F.col("row_id") % 2 == 0))
+
+
+def compare_config_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every pair of configurations on the held-out rows that both scored, and whether their AUC differs by more than chance."""
+    scores, configs = _raw(spark, data_dir)
+    scored = scoring.aggregate_scores(ms.clean(scores.where(F.col("label").isin(0, 1)), configs))
+    return metrics.compare_auc(scored.where(F.col("score").isNotNull()))

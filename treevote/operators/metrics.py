@@ -142,3 +142,38 @@ def roc_curve(scored: DataFrame, by: Sequence[str] = (), score: str = "score", l
         F.when(F.col("_N") > 0, (F.col("_N") - F.col("neg_below")) / F.col("_N")).alias("fpr"),
         (F.col("pos") + F.col("neg")).cast("bigint").alias("rows"),
     )
+
+
+def compare_auc(scored: DataFrame, key: str = "config_id", row: str = "row_id") -> DataFrame:
+    """Which scorers differ in AUC by more than chance, for every pair of them on the rows that both scored.
+
+    scored: key of the scorer, row, label (0 or 1) and score, one row per scorer and row. A positive's place is the share of
+    negatives scored lower, a negative's the share of positives scored higher, ties counting half; the mean place of the
+    positives is the AUC. As both scorers see the same rows, the error of the difference comes from how far places move
+    between them (DeLong's estimate).
+
+    Returns config_a < config_b (keys of the two), positives, negatives, auc_a, auc_b, std_error and differs (by more
+    than 1.96 standard errors), for pairs with at least two rows of each class.
+    """
+    pair = ["config_a", "config_b"]
+    a, b = (
+        scored.select(F.col(key).alias(f"config_{x}"), F.col(row).alias("row"), F.col("label").cast("int").alias("label"), F.col("score").alias(f"score_{x}"))
+        for x in "ab"
+    )
+    rows = a.join(b, ["row", "label"]).where("config_a < config_b")
+    totals = rows.groupBy(*pair).agg(F.sum("label").alias("positives"), F.sum(1 - F.col("label")).alias("negatives"))
+    placed = rows.join(totals.where("positives >= 2 AND negatives >= 2"), pair)
+    for x in "ab":
+        below = with_sums_below(score_histogram(rows, pair, f"score_{x}"), pair, ["pos", "neg"]).withColumnRenamed("score", f"score_{x}")
+        of_positive = (F.col("neg_below") + F.col("neg") / 2) / F.col("negatives")
+        of_negative = (F.col("positives") - F.col("pos_below") - F.col("pos") / 2) / F.col("positives")
+        placed = placed.join(below, [*pair, f"score_{x}"]).withColumn(f"place_{x}", F.when(F.col("label") == 1, of_positive).otherwise(of_negative))
+        placed = placed.drop("pos", "neg", "pos_below", "neg_below")
+    moved, positive = F.col("place_b") - F.col("place_a"), F.col("label") == 1
+    found = placed.groupBy(*pair, "positives", "negatives").agg(
+        *[F.avg(F.when(positive, F.col(f"place_{x}"))).alias(f"auc_{x}") for x in "ab"],
+        F.sqrt(
+            F.var_samp(F.when(positive, moved)) / F.col("positives") + F.var_samp(F.when(~positive, moved)) / F.col("negatives")
+        ).alias("std_error"),
+    )
+    return found.withColumn("differs", F.abs(F.col("auc_b") - F.col("auc_a")) > 1.96 * F.col("std_error"))
