@@ -2,6 +2,7 @@ import os
 
 import pytest
 
+from treevote.operators import sampling
 from treevote.plans import experiments as ex_plans
 from treevote.schema import TreeParams
 from treevote.sources.collisions import load_examples
@@ -57,3 +58,22 @@ def test_a_bagged_ensemble_is_the_same_alone_and_beside_others(examples):
     alone = ex_plans.train(examples, [bagged]).members(0)
     beside = ex_plans.train(examples, [ex_plans.TrainingSetting(4, SMALL_TREE), bagged]).members(1)
     assert [(m, t.nodes()) for m, t in alone] == [(m, t.nodes()) for m, t in beside]
+
+
+def test_out_of_bag_rows_are_judged_by_the_trees_that_never_saw_them(examples):
+    setting = ex_plans.TrainingSetting(4, SMALL_TREE, "bagged", 1.0)
+    trained = ex_plans.train(examples, [setting])
+    seen = {(r["row_id"], r["model_id"]) for r in sampling.assign(examples.train(), 4, "bagged", 1.0, setting.seed).collect()}
+    judged = []
+    for r in ex_plans.member_probabilities(examples.train(), trained).collect():
+        judges = [p for m, p in enumerate(r["probs"]) if (r["row_id"], m) not in seen]
+        if judges:
+            judged.append((len(judges), (sum(judges) / len(judges) >= 0.5) == (r["label"] == 1)))
+    got = {r["part"]: r for r in ex_plans.out_of_bag(examples, setting).collect()}
+    assert (got["out_of_bag"]["rows"], got["test"]["rows"], got["test"]["judges"]) == (len(judged), examples.test().count(), 4)
+    assert got["out_of_bag"]["judges"] == pytest.approx(sum(n for n, _ in judged) / len(judged))
+    assert got["out_of_bag"]["accuracy"] == pytest.approx(sum(right for _, right in judged) / len(judged))
+    # Each tree's bag misses a row with probability 1/e.
+    assert len(judged) / examples.train_count == pytest.approx(1 - (1 - 0.3679) ** 4, abs=0.03)
+    with pytest.raises(ValueError):
+        ex_plans.out_of_bag(examples, ex_plans.TrainingSetting(4, SMALL_TREE))

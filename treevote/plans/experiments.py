@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from treevote.functions.aggregation import AGGREGATIONS, normalize_name
+from treevote.functions.aggregation import AGGREGATIONS, mean_score, normalize_name
 from treevote.operators import metrics, sampling, scoring
 from treevote.operators.training import DEFAULT_MAX_BINS, GrownTree, grow_trees, split_edges, with_bins
 from treevote.schema import DEFAULT_SEED, DEFAULT_TREE, NODES_TYPE, TreeParams
@@ -370,3 +370,32 @@ def prefix_search(
     scored = scoring.aggregate_scores(sliced, "vote")
     groups = spark.createDataFrame([(k,) for k in ks], "k int")
     return metrics.evaluate(scored, by=["k"], groups=groups).orderBy("k")
+
+
+def out_of_bag(examples: ExampleSet, setting: TrainingSetting, max_bins: int = DEFAULT_MAX_BINS) -> DataFrame:
+    """A bagged ensemble measured on its own train rows, each judged by the trees that never saw it, and on the test rows.
+
+    One row per part, ``out_of_bag`` and ``test``: rows, judges (trees per row, on average), accuracy and auc of the judges'
+    mean probability. Train rows that every tree saw are left out.
+    """
+    if setting.sampling != "bagged":
+        raise ValueError("only bagged ensembles leave train rows out of a tree's bag")
+    trained = train(examples, [setting], max_bins)
+    # Dealing again gives the same copies, as they depend on the row's id alone.
+    dealt = sampling.assign(examples.train().select("row_id"), setting.num_models, setting.sampling, setting.fraction, setting.seed)
+    seen = dealt.groupBy("row_id").agg(F.collect_set("model_id").alias("seen_by"))
+    unseen = F.filter("probs", lambda p, member: ~F.coalesce(F.array_contains("seen_by", member), F.lit(False)))
+    parts = [
+        member_probabilities(examples.train(), trained).join(seen, "row_id", "left").select(F.lit("out_of_bag").alias("part"), "label", unseen.alias("probs")),
+        member_probabilities(examples.test(), trained).select(F.lit("test").alias("part"), "label", "probs"),
+    ]
+    judged = parts[0].union(parts[1]).where(F.size("probs") > 0)
+    scored = judged.select("part", "label", F.size("probs").alias("judges"), mean_score(F.col("probs")).alias("score")).persist()
+    try:
+        groups = examples.df.sparkSession.createDataFrame([("out_of_bag",), ("test",)], "part string")
+        measured = metrics.evaluate(scored, by=["part"], groups=groups)
+        judges = scored.groupBy("part").agg(F.avg("judges").alias("judges"))
+        found = measured.join(judges, "part", "left").select("part", F.col("test_count").alias("rows"), "judges", "accuracy", "auc")
+        return found.sparkSession.createDataFrame(found.collect(), found.schema)
+    finally:
+        scored.unpersist()
