@@ -28,6 +28,12 @@ def test_outlying_keys_leave_blocks_even(spark):
     assert with_dense_index(df.limit(0), "event_id").count() == 0
 
 
+def test_a_task_ranks_few_rows_of_a_large_table(spark):
+    rows = spark.range(300_000).withColumnRenamed("id", "event_id")
+    sizes = with_key_blocks(rows, "event_id", "block").groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()
+    assert sizes[0] <= 150_000
+
+
 def test_disjoint_shards_differ_by_at_most_one(spark):
     df = spark.range(10).withColumnRenamed("id", "row_id")
     sizes = sorted(r["count"] for r in sampling.assign_disjoint(df, 3).groupBy("model_id").count().collect())
