@@ -60,6 +60,15 @@ def test_a_bagged_ensemble_is_the_same_alone_and_beside_others(examples):
     assert [(m, t.nodes()) for m, t in alone] == [(m, t.nodes()) for m, t in beside]
 
 
+def test_trees_of_the_same_rows_grow_as_if_alone(examples):
+    limits = [TreeParams(4, 8, 3), TreeParams(2, 50, 3), TreeParams(7, 20, 3), TreeParams(7, 20, 9)]
+    settings = [ex_plans.TrainingSetting(3, tree, *how) for how in (("disjoint",), ("bagged", 0.25)) for tree in limits]
+    places, _ = ex_plans.shared_growth(settings)
+    assert places == [0, 3, 4, 7]
+    alone, shared = (ex_plans.train(examples, settings, shared=s) for s in (False, True))
+    assert {k: t.nodes() for k, t in alone.trees.items()} == {k: t.nodes() for k, t in shared.trees.items()}
+
+
 def test_out_of_bag_rows_are_judged_by_the_trees_that_never_saw_them(examples):
     setting = ex_plans.TrainingSetting(4, SMALL_TREE, "bagged", 1.0)
     trained = ex_plans.train(examples, [setting])
