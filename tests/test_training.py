@@ -141,6 +141,17 @@ def test_binned_trees_obey_the_laws(spark):
             assert kids < parent
 
 
+@pytest.mark.parametrize("params", [TreeParams(7, 100, 2), TreeParams(7, 9, 2), TreeParams(2, 100, 1), TreeParams(20, 5, 1)])
+def test_trees_do_not_depend_on_how_many_rows_a_task_takes(spark, params):
+    rows = made_up_rows(300, seed=7, copies=True)
+    df = spark.createDataFrame([(0, w, y, x) for x, y, w in rows], "tree_key int, copies int, label int, features array<double>")
+    edges = split_edges(df)
+    binned = with_bins(df, edges).persist()
+    expected = brute_force_tree(rows, params)
+    for most_rows in (0, 60, 200, 1000):
+        assert grow_trees(binned, {0: params}, edges, local_values=3 * most_rows)[0].nodes() == expected
+
+
 def test_row_order_does_not_matter(spark):
     rows = made_up_rows(120, seed=2)
     a = fit(spark, rows, TreeParams(4, 10, 2), bins=32, parts=1).nodes()
