@@ -4,6 +4,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from treevote.functions.poisson import poisson_count
 from treevote.operators import sampling
 from treevote.operators.row_index import with_dense_index, with_key_blocks
 from treevote.sources.collisions import load_examples
@@ -57,6 +58,18 @@ def test_bagging_is_deterministic_and_poisson(spark):
     assert key(one[0]) is not None
 
 
+def test_a_draw_computes_its_hash_once(spark):
+    calls = spark.sparkContext.accumulator(0)
+
+    def half(_):
+        calls.add(1)
+        return 1 << 31
+
+    h32 = F.udf(half, "bigint")("id")
+    drawn = spark.range(50).select(poisson_count(h32, 1.0).alias("k")).collect()
+    assert {r["k"] for r in drawn} == {1} and calls.value == 50
+
+
 def test_bootstrap_total_within_bounds(spark):
     m, b = 5000, 40
     df = spark.range(m).withColumnRenamed("id", "row_id")
