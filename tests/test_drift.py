@@ -1,6 +1,8 @@
 import math
 import random
 
+from pyspark.sql import functions as F
+
 from treevote.operators import drift
 
 
@@ -35,3 +37,17 @@ def test_drift_of_equal_and_missing_rows(spark):
     assert drift.feature_drift(live, base, "site", ["x"]).first().drift == 0
     assert drift.feature_drift(live, base.limit(0), "site", ["x"]).first().drift is None
     assert drift.feature_drift(live.limit(0), base, "site", ["x"]).count() == 0
+
+
+def test_share_of_a_task_is_bounded(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(drift, "TASK_VALUES", 100, raising=False)
+    monkeypatch.setattr(drift, "new_output_dir", lambda spark, name: f"{tmp_path}/{name}")
+    draw = random.Random(5)
+    live = [("a", [draw.gauss(0.5, 1), float(i % 2)]) for i in range(1000)]
+    base = [([draw.gauss(0, 1), 1.0],) for _ in range(2000)]
+    found = {r.feature: r.drift for r in drift.feature_drift(*frames(spark, live, base), "site", ["x", "y"]).collect()}
+    for place, feature in enumerate("xy"):
+        assert abs(found[feature] - largest_gap([f[place] for _, f in live], [f[place] for (f,) in base])) < 1e-12
+    # 3,000 different values of x, and three rows for those of y.
+    sizes = spark.read.parquet(f"{tmp_path}/drift").groupBy("range").count()
+    assert sizes.agg(F.sum("count"), F.max("count") <= 300).first() == (3003, True)

@@ -1,23 +1,35 @@
 """How far the distribution of each feature has moved from that of the training examples.
 
 The measure is the largest gap between two cumulative shares (the Kolmogorov-Smirnov distance). Values are counted first
-and then dealt by range, so no task sorts a whole feature and a value that most rows share is one row. Running counts
-come from the totals of the ranges before and the counts inside a range.
+and then dealt by range, so no task sorts a whole feature and a value that most rows share is few rows. Running counts
+come from the totals of the ranges before and the counts inside a range. The number of tasks follows from the number of
+values, so a task's share does not grow with the tables.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from treevote.schema import FEATURES
 from treevote.session import new_output_dir
 
+# Feature values (rows x features) that one task counts or ranks.
+TASK_VALUES = 1 << 19
 _TO_HERE = (Window.unboundedPreceding, Window.currentRow)
 
 
-def _value_counts(rows: DataFrame, *keys: Column | str) -> DataFrame:
-    return rows.select(*keys, F.posexplode("features").alias("place", "value")).groupBy("grp", "place", "value").count()
+def _tasks(rows: int, features: int) -> int:
+    return max(1, math.ceil(rows * features / TASK_VALUES))
+
+
+def _value_counts(rows: DataFrame, group: Column, tasks: int) -> DataFrame:
+    """Per part of the rows, group and feature: how often each value occurs."""
+    part = F.pmod(F.xxhash64(*rows.columns), F.lit(tasks)).cast("int")
+    dealt = rows.select(part.alias("part"), group.alias("grp"), "features").repartitionById(tasks, "part")
+    return dealt.select("part", "grp", F.posexplode("features").alias("place", "value")).groupBy("part", "grp", "place", "value").count()
 
 
 def feature_drift(live: DataFrame, examples: DataFrame, by: str, features: list[str] = FEATURES) -> DataFrame:
@@ -26,15 +38,23 @@ def feature_drift(live: DataFrame, examples: DataFrame, by: str, features: list[
     Both frames have a column features with one complete value for each name. Rows with a null group are a group of
     their own. Without examples, drift is null. Any strictly increasing change of a feature in both frames leaves it as it is.
     """
-    seen = _value_counts(live, F.struct(by).alias("grp"))
-    known = _value_counts(examples, F.lit(None).cast(seen.schema["grp"].dataType).alias("grp"))
-    none = F.lit(0).cast("long")
-    counts = seen.select("grp", "place", "value", F.col("count").alias("own"), none.alias("base")).unionAll(
-        known.select("grp", "place", "value", none, "count")
-    )
     # Written once, so that everything below sees the same ranges.
     path = new_output_dir(live.sparkSession, "drift")
-    counts.repartitionByRange("place", "value").withColumn("range", F.spark_partition_id()).write.parquet(path)
+    none = F.lit(0).cast("long")
+    live, examples = live.select(by, "features").persist(), examples.select("features").persist()
+    try:
+        n_live, n_known = live.count(), examples.count()
+        seen = _value_counts(live, F.struct(by), _tasks(n_live, len(features)))
+        known = _value_counts(examples, F.lit(None).cast(seen.schema["grp"].dataType), _tasks(n_known, len(features)))
+        counts = seen.select("grp", "place", "value", F.col("count").alias("own"), none.alias("base")).unionAll(
+            known.select("grp", "place", "value", none, "count")
+        )
+        ranges = _tasks(n_live + n_known, len(features))
+        dealt = counts.repartitionByRange(ranges, "place", "value").withColumn("range", F.spark_partition_id())
+        dealt.groupBy("range", "grp", "place", "value").agg(F.sum("own").alias("own"), F.sum("base").alias("base")).write.parquet(path)
+    finally:
+        live.unpersist()
+        examples.unpersist()
     stored = live.sparkSession.read.parquet(path)
 
     group, feature = Window.partitionBy("place", "grp"), Window.partitionBy("place")
@@ -49,7 +69,7 @@ def feature_drift(live: DataFrame, examples: DataFrame, by: str, features: list[
         F.coalesce(F.sum("base").over(feature.orderBy("range").rangeBetween(Window.unboundedPreceding, -1)), none).alias("base_before"),
     )
     inside = Window.partitionBy("range", "place")
-    running = stored.select(
+    running = stored.repartitionById(ranges, "range").select(
         "place",
         "range",
         "grp",
